@@ -273,3 +273,24 @@ SELECT event_date, count(*) AS facts FROM enriched GROUP BY event_date"""
 
 WAREHOUSE_TOP_PRODUCTS_SQL = TOP_PRODUCTS_SQL
 TOPIC_BACKFILL_SQL = ENRICH_EVENTS_SQL
+
+MERGE_LANDED_EVENTS_SQL = EVENT_PIPELINE_SQL + f"""
+, topic AS (SELECT {_FIELD_LIST}, "timestamp" AS loaded_at FROM kept)
+, stored AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT {_FIELD_LIST}, loaded_at,
+           row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) AS rn
+    FROM landed_events WHERE id NOT IN (SELECT id FROM topic)) WHERE rn = 1)
+SELECT * FROM topic UNION ALL SELECT * FROM stored"""
+
+SYNC_BROWSER_DIMENSION_SQL = f"""
+SELECT name FROM browser
+UNION ALL
+(SELECT DISTINCT {BROWSER_CASE_SQL} AS name FROM agent_strings
+ EXCEPT SELECT name FROM browser)"""
+
+SYNC_OS_DIMENSION_SQL = f"""
+SELECT name FROM os
+UNION ALL
+(SELECT DISTINCT {OS_CASE_SQL} AS name FROM agent_strings
+ EXCEPT SELECT name FROM os)"""
