@@ -8,7 +8,7 @@ input still needs.
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -85,7 +85,7 @@ def upsert(
     root: str,
     name: str,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[str | Column],
     partition_by: Sequence[str] = (),
 ) -> None:
     """Store incoming rows by key, keeping per key the row first in `order`.
@@ -104,7 +104,7 @@ def upsert(
     rows = incoming if stored is None else stored.unionByName(incoming)
     columns = rows.columns
     best = rows.groupBy(*keys).agg(
-        F.min_by(F.struct(*columns), F.struct(*[F.col(c) for c in order])).alias("_row")
+        F.min_by(F.struct(*columns), F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])).alias("_row")
     )
     merged = materialize(best.select("_row.*").select(*columns))
     if partition_by:
