@@ -13,8 +13,15 @@ def with_payload(records: DataFrame) -> DataFrame:
 
 
 def with_event(records: DataFrame) -> DataFrame:
-    """Add 'payload' and the parsed 'event' struct; one row out per row in."""
-    return with_payload(records).withColumn("event", parse_event(F.col("payload")))
+    """Add 'payload' and the parsed 'event' struct; one row out per row in.
+
+    The parse sits in a one-element explode. A later filter on the event's
+    fields (validation) then stays above it, so each payload is parsed once;
+    otherwise Catalyst copies the parse into the filter once per field read.
+    """
+    return with_payload(records).select(
+        "*", F.explode(F.array(parse_event(F.col("payload")))).alias("event")
+    )
 
 
 def flatten_event(df: DataFrame, *keep: str) -> DataFrame:
