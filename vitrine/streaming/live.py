@@ -91,6 +91,15 @@ def upsert_counts(batch: DataFrame, batch_id: int, root: str, name: str, keys: S
     store.upsert(rows, root, name, ["window_start", *keys], [-F.col("batch_id")], ["event_date"])
 
 
+def materialized_batch(batch: DataFrame) -> DataFrame:
+    """The micro-batch written once to the shared checkpoint folder.
+
+    A micro-batch of a stateful query re-runs its state updates on every
+    action; writing it out first lets the handler use it several times.
+    """
+    return store.materialize(batch)
+
+
 def read_counts(spark, root: str, name: str) -> DataFrame:
     return spark.read.parquet(store.table_path(root, name))
 
@@ -118,6 +127,7 @@ def start_live_counts(
     counts = hourly_counts(events, *keys, utc_offset=utc_offset)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = materialized_batch(batch)
         if not batch.isEmpty():
             upsert_counts(batch, batch_id, root, name, keys)
         current = store.read_stored(batch.sparkSession, root, name)
