@@ -71,8 +71,3 @@ def with_deliveries(events: DataFrame, records: DataFrame) -> DataFrame:
     """Add each event's number of distinct deliveries."""
     counts = deliveries(valid_records(records)).select("id", "deliveries")
     return events.join(counts, "id", "inner")
-
-
-def valid_event_ids(records: DataFrame) -> DataFrame:
-    """Ids of valid records, one row per record (redeliveries repeat)."""
-    return valid_records(records).select(F.col("event").getField("id").alias("id"))

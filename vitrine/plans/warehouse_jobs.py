@@ -26,7 +26,8 @@ from vitrine.plans.events import (
 from vitrine.schema import EVENT_FIELDS
 from vitrine.session import work_dir
 from vitrine.sources import store
-from vitrine.sources.tables import read_table
+from vitrine.sources.tables import read_table, table_path
+from vitrine.sources.topic import read_topic_batch
 
 # Columns of each stored hourly table, in order.
 HOURLY_TABLE_COLUMNS = {
@@ -38,10 +39,10 @@ HOURLY_TABLE_COLUMNS = {
 
 
 def _load_topic(spark: SparkSession, tables_dir: str, name: str, hourly: bool = True) -> str:
+    """Replay every record of the topic dump, earliest to latest, into a new warehouse."""
     root = work_dir(spark, name)
-    warehouse.load_records(
-        topic_records(spark, tables_dir), domain_countries(spark, tables_dir), root, hourly
-    )
+    records = read_topic_batch(spark, path=table_path(tables_dir, "topic_records"))
+    warehouse.load_records(records, domain_countries(spark, tables_dir), root, hourly)
     return root
 
 

@@ -1,6 +1,5 @@
 """Session helpers: recommended settings and the shared folder for stored tables."""
 
-import os
 import tempfile
 import uuid
 
@@ -54,17 +53,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run's stored tables, under the checkpoint folder."""
     root = checkpoint_dir(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    """Plain file-system path of a local URI."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)

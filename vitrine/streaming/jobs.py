@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.operators import reports
+from vitrine.operators.decode import decode_events, payload_frame
 from vitrine.operators.filters import on_day, present
 from vitrine.plans import warehouse
 from vitrine.plans.batch import REPORT_COUNTRY, REPORT_DAY, REPORT_PRODUCT
@@ -25,9 +26,8 @@ from vitrine.sources import store
 from vitrine.sources.console import show_batch
 from vitrine.sources.replay import TopicReplay
 from vitrine.streaming.landing import start_valid_landing
-from vitrine.streaming.live import included_events, live_events, start_live_counts
+from vitrine.streaming.live import included_events, live_events, start, start_live_counts
 from vitrine.streaming.warehouse_stream import start_reject_quarantine, start_warehouse_load
-from vitrine.operators.decode import decode_events, payload_frame
 
 # Number of arrival-ordered slices a topic dump is replayed in.
 REPLAY_SLICES = 6
@@ -42,6 +42,8 @@ class StreamRun:
         self.checkpoint = f"{self.root}/checkpoint"
         self.replay = TopicReplay(topic_records(spark, tables_dir), f"{self.root}/landing", slices)
         self.countries = domain_countries(spark, tables_dir)
+        # State partitions of this job's queries: one per core of the cluster.
+        self.partitions = spark.sparkContext.defaultParallelism
 
     def stream(self) -> DataFrame:
         return self.replay.stream(self.spark)
@@ -110,42 +112,35 @@ def stream_events_to_folder_job(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.read.parquet(folder).select("partition", "offset", "id", "time_stamp")
 
 
-def stream_dedupe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ids the live stream passes on, each once."""
-    run = StreamRun(spark, tables_dir, "stream-dedupe")
+def _passed_ids(run: StreamRun) -> str:
+    """Run the live dedupe over the replayed topic; return the folder of passed ids."""
     folder = f"{run.root}/passed"
 
-    def start() -> StreamingQuery:
+    def begin() -> StreamingQuery:
         ids = live_events(run.stream(), run.countries).select("id", "event_date")
-        return (
+        writer = (
             ids.writeStream.format("parquet")
             .option("path", folder)
             .option("checkpointLocation", run.checkpoint)
             .outputMode("append")
-            .start()
         )
+        return start(writer, run.spark, run.partitions)
 
-    run.run(start)
-    return spark.read.parquet(folder).select("id")
+    run.run(begin)
+    return folder
+
+
+def stream_dedupe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ids the live stream passes on, each once."""
+    run = StreamRun(spark, tables_dir, "stream-dedupe")
+    return spark.read.parquet(_passed_ids(run)).select("id")
 
 
 def stream_late_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per report day: events the live stream could count, those it counted and those
     it dropped for arriving too far behind the newest event time."""
     run = StreamRun(spark, tables_dir, "stream-late")
-    folder = f"{run.root}/passed"
-
-    def start() -> StreamingQuery:
-        ids = live_events(run.stream(), run.countries).select("id", "event_date")
-        return (
-            ids.writeStream.format("parquet")
-            .option("path", folder)
-            .option("checkpointLocation", run.checkpoint)
-            .outputMode("append")
-            .start()
-        )
-
-    run.run(start)
+    folder = _passed_ids(run)
     passed = spark.read.parquet(folder).select("id").distinct()
     candidates = included_events(topic_records(spark, tables_dir), run.countries)
     first = candidates.groupBy("id").agg(
@@ -171,7 +166,7 @@ def _live_report(
     run.run(
         lambda: start_live_counts(
             run.stream(), run.countries, keys, run.root, "live_counts", run.checkpoint,
-            report=report, key_filter=key_filter,
+            report=report, key_filter=key_filter, partitions=run.partitions,
         )
     )
     return run

@@ -8,11 +8,12 @@ increments, so a replayed batch changes nothing) and recomputes its report
 from that table.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vitrine.functions.timefns import DEFAULT_UTC_OFFSET, offset_seconds, report_date, report_hour
 from vitrine.operators.decode import flatten_event, valid_records
@@ -27,6 +28,32 @@ LATENESS = "2 hours"
 FUTURE_TOLERANCE = "5 minutes"
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start queries inside this block with `partitions` shuffle and state partitions.
+
+    A stateful query fixes its partition count in its checkpoint when it
+    first starts, from the session setting at that moment; the session's own
+    setting is restored afterwards.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def start(writer: DataStreamWriter, spark: SparkSession, partitions: int | None = None) -> StreamingQuery:
+    """Start a query, pinning its state partitions when a count is given."""
+    with state_partitions(spark, partitions):
+        return writer.start()
+
+
 def watermark_delay(lateness: str = LATENESS) -> str:
     """Watermark delay for 'more than `lateness` behind': Spark drops rows at or
     below the watermark, so the delay is one microsecond longer."""
@@ -100,10 +127,6 @@ def materialized_batch(batch: DataFrame) -> DataFrame:
     return store.materialize(batch)
 
 
-def read_counts(spark, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(store.table_path(root, name))
-
-
 def start_live_counts(
     records: DataFrame,
     countries: DataFrame,
@@ -115,11 +138,13 @@ def start_live_counts(
     lateness: str = LATENESS,
     utc_offset: str = DEFAULT_UTC_OFFSET,
     key_filter: F.Column | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start keeping live hourly counts per keys in table `name` under `root`.
 
     With `report`, the report is recomputed from the whole counts table after
-    every micro-batch and stored as '<name>_report'.
+    every micro-batch and stored as '<name>_report'. `partitions` fixes the
+    number of state partitions on the first start of a checkpoint.
     """
     events = live_events(records, countries, lateness, utc_offset)
     if key_filter is not None:
@@ -134,9 +159,9 @@ def start_live_counts(
         if report is not None and current is not None:
             store.overwrite(report(current), root, f"{name}_report")
 
-    return (
+    writer = (
         counts.writeStream.outputMode("update")
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
-        .start()
     )
+    return start(writer, records.sparkSession, partitions)
