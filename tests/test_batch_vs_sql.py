@@ -39,6 +39,7 @@ CASES = [
     (batch.daily_top_countries_history_job, ref.DAILY_TOP_COUNTRIES_HISTORY_SQL),
     (batch.daily_top_referrers_history_job, ref.DAILY_TOP_REFERRERS_HISTORY_SQL),
     (batch.store_views_all_countries_job, ref.STORE_VIEWS_ALL_COUNTRIES_SQL),
+    (batch.daily_top_referrer_hosts_job, ref.DAILY_TOP_REFERRER_HOSTS_SQL),
     (batch.daily_collection_views_job, ref.DAILY_COLLECTION_VIEWS_SQL),
     (batch.late_event_audit_job, ref.LATE_EVENT_AUDIT_SQL),
     (batch.redelivery_audit_job, ref.REDELIVERY_AUDIT_SQL),

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.url import url_host
 from vitrine.operators.filters import for_product, in_country, on_day, present
 from vitrine.schema import UNKNOWN
 
@@ -113,6 +114,17 @@ def daily_top(events: DataFrame, key: str, n: int) -> DataFrame:
     )
 
 
+def daily_top_referrer_hosts(events: DataFrame, n: int = 5) -> DataFrame:
+    """For every report day, the n referrer hosts with the most views.
+
+    Referrer URLs carry query strings and click ids, so the same source
+    appears under many URLs; grouping by the lower-cased host ranks sources.
+    Referrers without a recognisable host are left out.
+    """
+    hosted = events.withColumn("referrer_host", url_host(F.col("referrer_url")))
+    return daily_top(hosted, "referrer_host", n)
+
+
 def store_views_all_countries(events: DataFrame) -> DataFrame:
     """Each country's stores ranked by views, for every known country at once."""
     counted = count_views(

@@ -229,6 +229,11 @@ def daily_top_referrers_history_job(spark: SparkSession, tables_dir: str) -> Dat
     return reports.daily_top(enriched_events(spark, tables_dir), "referrer_url", 5)
 
 
+def daily_top_referrer_hosts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top-five referrer hosts of every day."""
+    return reports.daily_top_referrer_hosts(enriched_events(spark, tables_dir))
+
+
 def store_views_all_countries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every country's stores ranked by views."""
     return reports.store_views_all_countries(enriched_events(spark, tables_dir))

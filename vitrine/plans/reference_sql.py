@@ -208,12 +208,12 @@ SELECT event_date, event_hour, referrer_url, count(*) AS views FROM enriched
 WHERE referrer_url IS NOT NULL AND referrer_url <> '' GROUP BY ALL"""
 
 
-def _daily_top(key: str, condition: str, n: int) -> str:
-    return EVENT_PIPELINE_SQL + f"""
+def _daily_top(key: str, condition: str, n: int, source: str = "enriched", prelude: str = "") -> str:
+    return EVENT_PIPELINE_SQL + prelude + f"""
 SELECT event_date, CAST(rank AS INTEGER) AS rank, {key}, views FROM (
   SELECT event_date, {key}, views,
          row_number() OVER (PARTITION BY event_date ORDER BY views DESC, {key}) AS rank
-  FROM (SELECT event_date, {key}, count(*) AS views FROM enriched WHERE {condition} GROUP BY ALL))
+  FROM (SELECT event_date, {key}, count(*) AS views FROM {source} WHERE {condition} GROUP BY ALL))
 WHERE rank <= {n}"""
 
 
@@ -225,6 +225,20 @@ DAILY_TOP_REFERRERS_HISTORY_SQL = _daily_top(
     "referrer_url", "referrer_url IS NOT NULL AND referrer_url <> ''", 5
 )
 
+DAILY_TOP_REFERRER_HOSTS_SQL = _daily_top(
+    "referrer_host",
+    "referrer_host IS NOT NULL",
+    5,
+    source="referrer_hosts",
+    prelude=f"""
+, referrer_hosts AS (
+  SELECT event_date,
+         nullif(regexp_extract(lower(referrer_url), '{HOST_PATTERN}', 1), '') AS referrer_host
+  FROM enriched)""",
+)
+
+HOURLY_CLIENT_TABLE_SQL = BROWSER_OS_HOURLY_VIEWS_SQL
+
 STORE_VIEWS_ALL_COUNTRIES_SQL = EVENT_PIPELINE_SQL + """
 SELECT country, store_id,
        CAST(row_number() OVER (PARTITION BY country ORDER BY views DESC, store_id) AS INTEGER) AS rank,

@@ -65,6 +65,11 @@ def hourly_referrer_table_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return _stored(spark, _load_topic(spark, tables_dir, "hourly-referrer"), "hourly_referrer")
 
 
+def hourly_client_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the warehouse and return the stored hourly browser and OS counts."""
+    return _stored(spark, _load_topic(spark, tables_dir, "hourly-client"), "hourly_client")
+
+
 def build_star_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the star schema and list every stored dimension member."""
     root = _load_topic(spark, tables_dir, "star", hourly=False)
