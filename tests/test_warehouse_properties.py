@@ -11,7 +11,7 @@ from vitrine.operators import reports
 from vitrine.operators.dimensions import new_members
 from vitrine.plans import batch, warehouse
 from vitrine.plans.events import domain_countries, enriched_events, topic_records
-from vitrine.plans.warehouse_jobs import load_by_date
+from vitrine.plans.warehouse_jobs import daily_report_refresh_job, load_by_date
 from vitrine.session import checkpoint_dir
 from vitrine.sources import store
 
@@ -148,3 +148,28 @@ def test_stored_report_reads_one_date(spark, tables_root):
     plan = warehouse.top_products_from_star(spark, root, dt.date(2024, 7, 8))._jdf.queryExecution()
     text = plan.executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in text and "2024-07-08" in text
+
+
+def test_daily_report_refresh_equals_batch_reports(spark, tables_root):
+    tables_dir = os.path.join(tables_root, "sf0.01")
+    day = dt.date(2024, 7, 8)
+    long = daily_report_refresh_job(spark, tables_dir, day).collect()
+    by_report = {}
+    for r in long:
+        by_report.setdefault(r.report, []).append((r.position, r.label, r.views))
+    events = enriched_events(spark, tables_dir)
+
+    def ranked(df, key):
+        return [(i + 1, getattr(r, key), r.views) for i, r in enumerate(df.collect())]
+
+    assert sorted(by_report["top_products"]) == ranked(reports.top_products(events, day), "product_id")
+    assert sorted(by_report["top_countries"]) == ranked(reports.top_countries(events, day), "country")
+    assert sorted(by_report["top_referrers"]) == ranked(reports.top_referrers(events, day), "referrer_url")
+    assert sorted(by_report["store_views"]) == ranked(reports.store_views(events, "DE"), "store_id")
+    hours = reports.product_hourly_views(events, "117342", day).collect()
+    assert sorted((int(label), v) for _, label, v in by_report["product_hourly_views"]) == [
+        (r.event_hour, r.views) for r in hours
+    ]
+    clients = reports.client_hourly_views(events, day=day).collect()
+    assert sum(v for *_, v in by_report["client_hourly_views"]) == sum(r.views for r in clients)
+    assert len(by_report["client_hourly_views"]) == len(clients)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.operators.decode import flatten_event, valid_records
+from vitrine.operators.joins import lookup_join
 from vitrine.sources import store
 
 LANDED_COLUMNS = ("topic", "partition", "offset", "id", "time_stamp")
@@ -34,7 +35,7 @@ def start_valid_landing(records: DataFrame, folder: str, checkpoint: str) -> Str
             ranges = rows.groupBy("topic", "partition").agg(
                 F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
             )
-            seen = earlier.join(F.broadcast(ranges), ["topic", "partition"]).where(
+            seen = lookup_join(earlier, ranges, ["topic", "partition"], "inner").where(
                 F.col("offset").between(F.col("_lo"), F.col("_hi"))
             )
             rows = rows.join(seen.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
