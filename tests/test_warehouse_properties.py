@@ -173,3 +173,13 @@ def test_daily_report_refresh_equals_batch_reports(spark, tables_root):
     clients = reports.client_hourly_views(events, day=day).collect()
     assert sum(v for *_, v in by_report["client_hourly_views"]) == sum(r.views for r in clients)
     assert len(by_report["client_hourly_views"]) == len(clients)
+
+
+def test_unscoped_upsert_moves_a_key_between_partitions(spark):
+    root = _root(spark, "move")
+    first = spark.createDataFrame([("a", 2, "d1"), ("b", 1, "d1")], "id string, arrival int, day string")
+    store.upsert(first, root, "t", ["id"], ["arrival"], ["day"])
+    moved = spark.createDataFrame([("a", 1, "d2")], "id string, arrival int, day string")
+    store.upsert(moved, root, "t", ["id"], ["arrival"], ["day"], scoped=False)
+    got = sorted((r.id, r.day) for r in spark.read.parquet(store.table_path(root, "t")).collect())
+    assert got == [("a", "d2"), ("b", "d1")]

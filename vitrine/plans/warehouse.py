@@ -119,15 +119,22 @@ def load_dimensions(events: DataFrame, root: str) -> None:
         sync_dimension(names, root, table, key=f"{table}_key")
 
 
-def load_facts(events: DataFrame, root: str) -> None:
-    """Upsert facts by id within the dates the events touch; the earliest delivery wins."""
-    store.upsert(star_facts(events), root, "fact_view", ["id"], FACT_ORDER, ["event_date"])
+def load_facts(events: DataFrame, root: str, scoped: bool = True) -> None:
+    """Upsert facts by id; the earliest delivery wins.
+
+    Scoped loads (micro-batches) rewrite only the dates the events touch;
+    unscoped loads (backfills, which touch every date anyway) merge the whole
+    table, which stays exact even if an id turns up under another date.
+    """
+    store.upsert(star_facts(events), root, "fact_view", ["id"], FACT_ORDER, ["event_date"], scoped)
 
 
-def load_options(events: DataFrame, root: str) -> None:
+def load_options(events: DataFrame, root: str, scoped: bool = True) -> None:
     """Upsert the kept events' options by (id, pos), partitioned like the facts."""
     options = event_options(events, "id", "event_date", *FACT_ORDER)
-    store.upsert(options, root, "fact_view_option", ["id", "pos"], FACT_ORDER, ["event_date"])
+    store.upsert(
+        options, root, "fact_view_option", ["id", "pos"], FACT_ORDER, ["event_date"], scoped
+    )
 
 
 def load_rejects(rejected: DataFrame, root: str) -> None:
@@ -183,22 +190,28 @@ def refresh_hourly(spark: SparkSession, root: str, touched: DataFrame) -> None:
         store.replace_partitions(store.materialize(counts), root, name, ["event_date"])
 
 
-def load_events(events: DataFrame, root: str, hourly: bool = True) -> None:
+def load_events(events: DataFrame, root: str, hourly: bool = True, scoped: bool = True) -> None:
     """Load enriched events: dimensions first, then facts, options and hourly counts."""
     spark = events.sparkSession
     events = store.materialize(events)
     load_dimensions(events, root)
-    load_facts(events, root)
-    load_options(events, root)
+    load_facts(events, root, scoped)
+    load_options(events, root, scoped)
     if hourly:
         refresh_hourly(spark, root, events)
 
 
-def load_records(records: DataFrame, countries: DataFrame, root: str, hourly: bool = True) -> None:
-    """Validate, deduplicate, enrich and load topic records; rejects go to their table."""
+def load_records(
+    records: DataFrame, countries: DataFrame, root: str, hourly: bool = True, scoped: bool = True
+) -> None:
+    """Validate, deduplicate, enrich and load topic records; rejects go to their table.
+
+    Micro-batches load `scoped` to the dates they touch; a backfill passes
+    scoped=False to merge the whole fact table.
+    """
     load_rejects(rejected_records(records), root)
     kept = kept_events(valid_records(records), LOAD_FIELDS)
-    load_events(enrich(kept, countries), root, hourly)
+    load_events(enrich(kept, countries), root, hourly, scoped)
 
 
 def fact_rows(spark: SparkSession, root: str) -> DataFrame:

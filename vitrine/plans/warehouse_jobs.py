@@ -39,10 +39,13 @@ HOURLY_TABLE_COLUMNS = {
 
 
 def _load_topic(spark: SparkSession, tables_dir: str, name: str, hourly: bool = True) -> str:
-    """Replay every record of the topic dump, earliest to latest, into a new warehouse."""
+    """Replay every record of the topic dump, earliest to latest, into a new warehouse.
+
+    A backfill touches every date, so it merges the whole fact table.
+    """
     root = work_dir(spark, name)
     records = read_topic_batch(spark, path=table_path(tables_dir, "topic_records"))
-    warehouse.load_records(records, domain_countries(spark, tables_dir), root, hourly)
+    warehouse.load_records(records, domain_countries(spark, tables_dir), root, hourly, scoped=False)
     return root
 
 

@@ -87,27 +87,28 @@ def upsert(
     keys: Sequence[str],
     order: Sequence[str | Column],
     partition_by: Sequence[str] = (),
+    scoped: bool = True,
 ) -> None:
     """Store incoming rows by key, keeping per key the row first in `order`.
 
     Ties between a stored and an incoming row go to the smaller `order`
-    value, so replaying the same rows changes nothing. With `partition_by`,
-    only the partitions the incoming rows touch are read and rewritten; a
-    key is then expected to stay in one partition across deliveries.
-    Without it, the whole table is merged and rewritten.
+    value, so replaying the same rows changes nothing. The table is laid out
+    by `partition_by`. When `scoped`, only the partitions the incoming rows
+    touch are read and rewritten, so a key is expected to stay in one
+    partition across deliveries; otherwise the whole table is merged and
+    rewritten, which is exact whatever partition a key's rows fall in.
     """
     spark = incoming.sparkSession
-    if partition_by:
+    if partition_by and scoped:
         stored = stored_partitions(spark, root, name, incoming, partition_by)
     else:
         stored = read_stored(spark, root, name)
     rows = incoming if stored is None else stored.unionByName(incoming)
     columns = rows.columns
-    best = rows.groupBy(*keys).agg(
-        F.min_by(F.struct(*columns), F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])).alias("_row")
-    )
+    ordering = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
+    best = rows.groupBy(*keys).agg(F.min_by(F.struct(*columns), ordering).alias("_row"))
     merged = materialize(best.select("_row.*").select(*columns))
-    if partition_by:
+    if partition_by and scoped:
         replace_partitions(merged, root, name, partition_by)
     else:
-        overwrite(merged, root, name)
+        overwrite(merged, root, name, partition_by)
