@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.agents import browser_family, os_family
 from vitrine.functions.payload import reject_reason
-from vitrine.functions.timefns import offset_seconds, parse_local_time, report_date, report_hour
+from vitrine.functions.timefns import (
+    event_ts,
+    offset_seconds,
+    parse_local_time,
+    report_date,
+    report_hour,
+)
 from vitrine.functions.url import host_tld, url_host
 from vitrine.operators.decode import decode_events, with_reason
 from vitrine.operators.enrich import with_country
@@ -164,3 +170,12 @@ def test_reject_reason_never_throws_on_any_text(spark):
 
     out = df.select(reject_reason(parse_event(F.col("payload")), F.col("payload")).alias("r")).collect()
     assert len(out) == len(texts)
+
+
+def test_time_functions_never_throw(spark):
+    df = spark.createDataFrame([(9223372036854775807,), (-9223372036854775807,), (None,), (1720490730,)], "s long")
+    rows = df.select(
+        event_ts(F.col("s")).alias("ts"), report_date(F.col("s")).alias("d"), report_hour(F.col("s")).alias("h")
+    ).collect()
+    assert [r.d for r in rows[:3]] == [None, None, None]
+    assert rows[3].d == dt.date(2024, 7, 9) and rows[3].h == 9

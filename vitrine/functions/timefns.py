@@ -9,6 +9,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vitrine.functions.payload import MAX_EPOCH_SECONDS
+
 # Report days and hours are read at UTC+7, the zone of the logged local_time.
 DEFAULT_UTC_OFFSET = "+07:00"
 
@@ -29,9 +31,18 @@ def offset_seconds(utc_offset: str) -> int:
     return -seconds if sign == "-" else seconds
 
 
+def believable(epoch_seconds: Column) -> Column:
+    """True for epoch seconds in [0, 2100-01-01), the range a valid event may carry."""
+    return (epoch_seconds >= 0) & (epoch_seconds < MAX_EPOCH_SECONDS)
+
+
 def event_ts(epoch_seconds: Column) -> Column:
-    """Epoch seconds as a UTC instant (callers validate the range first)."""
-    return F.timestamp_seconds(epoch_seconds)
+    """Epoch seconds as a UTC instant; NULL outside the believable range.
+
+    The guard keeps the conversion from overflowing under ANSI mode whatever
+    order Spark evaluates filters in.
+    """
+    return F.when(believable(epoch_seconds), F.timestamp_seconds(epoch_seconds))
 
 
 def local_seconds(epoch_seconds: Column, utc_offset: str = DEFAULT_UTC_OFFSET) -> Column:
@@ -42,12 +53,13 @@ def local_seconds(epoch_seconds: Column, utc_offset: str = DEFAULT_UTC_OFFSET) -
 def report_date(epoch_seconds: Column, utc_offset: str = DEFAULT_UTC_OFFSET) -> Column:
     """Calendar day of the instant at the report offset."""
     days = F.floor(local_seconds(epoch_seconds, utc_offset) / 86400).cast("int")
-    return F.date_from_unix_date(days)
+    return F.when(believable(epoch_seconds), F.date_from_unix_date(days))
 
 
 def report_hour(epoch_seconds: Column, utc_offset: str = DEFAULT_UTC_OFFSET) -> Column:
     """Hour of day, 0 to 23, of the instant at the report offset."""
-    return F.floor(F.pmod(local_seconds(epoch_seconds, utc_offset), F.lit(86400)) / 3600).cast("int")
+    hour = F.floor(F.pmod(local_seconds(epoch_seconds, utc_offset), F.lit(86400)) / 3600)
+    return F.when(believable(epoch_seconds), hour.cast("int"))
 
 
 def parse_local_time(text: Column) -> Column:
