@@ -166,11 +166,19 @@ def refresh_hourly(spark: SparkSession, root: str, touched: DataFrame) -> None:
     """Recount the hourly tables for every date in `touched` from the stored star.
 
     Counts are recomputed from all stored facts of a date and replace that
-    date's partition, so a rerun replaces and never adds to counts.
+    date's partition, so a rerun replaces and never adds to counts. The facts
+    of those dates are joined to their dimensions once and written out, and
+    the four tables are counted from that copy.
     """
     facts = denormalize(spark, root)
     dates = touched.select("event_date").distinct()
     scoped = lookup_join(facts, dates, "event_date", "left_semi", store.PARTITION_FILTER_LIMIT)
+    scoped = store.materialize(
+        scoped.select(
+            "event_date", "event_hour", "product_id", "store_id", "referrer_url",
+            "browser", "os", "country",
+        )
+    )
     tables = {
         "hourly_product": reports.hourly_views(
             scoped.where(F.col("product_id").isNotNull() & (F.col("product_id") != "")), "product_id"
@@ -187,7 +195,7 @@ def refresh_hourly(spark: SparkSession, root: str, touched: DataFrame) -> None:
         "hourly_client": reports.hourly_views(scoped, "browser", "os"),
     }
     for name, counts in tables.items():
-        store.replace_partitions(store.materialize(counts), root, name, ["event_date"])
+        store.replace_partitions(counts, root, name, ["event_date"], cluster=True)
 
 
 def load_events(events: DataFrame, root: str, hourly: bool = True, scoped: bool = True) -> None:

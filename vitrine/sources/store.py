@@ -55,8 +55,17 @@ def overwrite(df: DataFrame, root: str, name: str, partition_by: Sequence[str] =
     writer.parquet(table_path(root, name))
 
 
-def replace_partitions(df: DataFrame, root: str, name: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions present in `df`; the others stay untouched."""
+def replace_partitions(
+    df: DataFrame, root: str, name: str, partition_by: Sequence[str], cluster: bool = False
+) -> None:
+    """Replace only the partitions present in `df`; the others stay untouched.
+
+    With `cluster`, rows are first gathered by partition value so each
+    partition is written as one file; meant for aggregated tables whose
+    partitions are small, never for raw facts.
+    """
+    if cluster:
+        df = df.repartition(*partition_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
