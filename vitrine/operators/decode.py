@@ -49,17 +49,21 @@ def with_reason(records: DataFrame) -> DataFrame:
     return decoded.withColumn("reason", reject_reason(F.col("event"), F.col("payload")))
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
-    """Records that cannot be counted, one row per topic position, with the reason."""
+def rejected_positions(records: DataFrame) -> DataFrame:
+    """Rejected topic positions with their reason and broker arrival time, each once."""
     return (
         with_reason(records)
         .where(F.col("reason").isNotNull())
-        .select(*POSITION, "reason")
+        .select(*POSITION, "reason", F.col("timestamp").alias("arrival"))
         .distinct()
-        .select("partition", "offset", "reason")
     )
 
 
+def rejected_records(records: DataFrame) -> DataFrame:
+    """Records that cannot be counted, one row per topic position, with the reason."""
+    return rejected_positions(records).select("partition", "offset", "reason")
+
+
 def valid_records(records: DataFrame) -> DataFrame:
     """Records that pass validation, still carrying 'event' and their topic columns.
 

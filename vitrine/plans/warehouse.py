@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import reports
-from vitrine.operators.decode import rejected_records, valid_records
+from vitrine.operators.decode import rejected_positions, valid_records
 from vitrine.operators.dedupe import kept_events
 from vitrine.operators.dimensions import new_members
 from vitrine.operators.enrich import ENRICHED_COLUMNS, enrich
@@ -138,9 +138,18 @@ def load_options(events: DataFrame, root: str, scoped: bool = True) -> None:
 
 
 def load_rejects(rejected: DataFrame, root: str) -> None:
-    """Upsert rejected positions; a replay stores nothing twice."""
-    rows = rejected.select("partition", "offset", "reason")
-    store.upsert(rows, root, "rejected_event", ["partition", "offset"], ["reason"], ["partition"])
+    """Upsert rejected positions by topic position; a replay stores nothing twice.
+
+    The table is partitioned by the UTC date of arrival, which never changes
+    for a position, so a micro-batch rewrites only the days it received.
+    """
+    arrival_date = F.date_from_unix_date(F.floor(F.unix_seconds("arrival") / 86400).cast("int"))
+    rows = rejected.select(
+        "topic", "partition", "offset", "reason", "arrival", arrival_date.alias("arrival_date")
+    )
+    store.upsert(
+        rows, root, "rejected_event", ["topic", "partition", "offset"], ["reason"], ["arrival_date"]
+    )
 
 
 def stored_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -217,7 +226,7 @@ def load_records(
     Micro-batches load `scoped` to the dates they touch; a backfill passes
     scoped=False to merge the whole fact table.
     """
-    load_rejects(rejected_records(records), root)
+    load_rejects(rejected_positions(records), root)
     kept = kept_events(valid_records(records), LOAD_FIELDS)
     load_events(enrich(kept, countries), root, hourly, scoped)
 

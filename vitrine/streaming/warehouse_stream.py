@@ -10,7 +10,7 @@ batch ended. No lateness cut applies: late events are loaded too.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from vitrine.operators.decode import rejected_records
+from vitrine.operators.decode import rejected_positions
 from vitrine.plans import warehouse
 from vitrine.sources import store
 
@@ -41,7 +41,7 @@ def start_reject_quarantine(records: DataFrame, root: str, checkpoint: str) -> S
     """Start storing rejected records with their reason; bad payloads never stop the stream."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rejected = rejected_records(batch)
+        rejected = store.materialize(rejected_positions(batch))
         if not rejected.isEmpty():
             warehouse.load_rejects(rejected, root)
 
