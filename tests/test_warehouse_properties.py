@@ -31,7 +31,8 @@ def test_loading_twice_changes_nothing(spark, tables_root):
     countries = domain_countries(spark, tables_dir)
     warehouse.load_records(records, countries, root)
     tables = ["fact_view", "fact_view_option", "rejected_event", "browser", "os", "country",
-              "referrer", "hourly_product", "hourly_store", "hourly_referrer", "hourly_client"]
+              "referrer", "hourly_product", "hourly_store", "hourly_referrer", "hourly_client",
+              "hourly_country"]
     first = _snapshot(spark, root, tables)
     warehouse.load_records(records, countries, root)
     assert _snapshot(spark, root, tables) == first

@@ -13,6 +13,7 @@ CASES = [
     (wj.hourly_store_table_job, ref.HOURLY_STORE_TABLE_SQL),
     (wj.hourly_referrer_table_job, ref.HOURLY_REFERRER_TABLE_SQL),
     (wj.hourly_client_table_job, ref.HOURLY_CLIENT_TABLE_SQL),
+    (wj.hourly_country_table_job, ref.HOURLY_COUNTRY_TABLE_SQL),
     (wj.build_star_job, ref.BUILD_STAR_SQL),
     (wj.star_roundtrip_job, ref.STAR_ROUNDTRIP_SQL),
     (wj.fact_by_date_job, ref.FACT_BY_DATE_SQL),

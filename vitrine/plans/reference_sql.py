@@ -239,6 +239,9 @@ DAILY_TOP_REFERRER_HOSTS_SQL = _daily_top(
 
 HOURLY_CLIENT_TABLE_SQL = BROWSER_OS_HOURLY_VIEWS_SQL
 
+HOURLY_COUNTRY_TABLE_SQL = EVENT_PIPELINE_SQL + """
+SELECT event_date, event_hour, country, count(*) AS views FROM enriched GROUP BY ALL"""
+
 STORE_VIEWS_ALL_COUNTRIES_SQL = EVENT_PIPELINE_SQL + """
 SELECT country, store_id,
        CAST(row_number() OVER (PARTITION BY country ORDER BY views DESC, store_id) AS INTEGER) AS rank,

@@ -8,8 +8,9 @@ Tables under one root folder:
   non-NULL name. Hashed keys let facts be written without a lookup.
 - fact_view_option: one row per (id, pos) product option.
 - rejected_event: one row per rejected topic position, with its reason.
-- hourly_product, hourly_store, hourly_referrer, hourly_client: view counts
-  per report date and hour, recomputed for every date a load touches.
+- hourly_product, hourly_store, hourly_referrer, hourly_client,
+  hourly_country: view counts per report date and hour, recomputed for every
+  date a load touches.
 
 Dimensions are written before facts, facts are upserted by id and every
 load can be replayed without changing any table.
@@ -202,6 +203,7 @@ def refresh_hourly(spark: SparkSession, root: str, touched: DataFrame) -> None:
             "referrer_url",
         ),
         "hourly_client": reports.hourly_views(scoped, "browser", "os"),
+        "hourly_country": reports.hourly_views(scoped, "country"),
     }
     for name, counts in tables.items():
         store.replace_partitions(counts, root, name, ["event_date"], cluster=True)

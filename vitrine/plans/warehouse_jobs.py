@@ -23,7 +23,7 @@ from vitrine.plans.events import (
     enriched_events,
     topic_records,
 )
-from vitrine.schema import EVENT_FIELDS
+from vitrine.schema import EVENT_FIELDS, UNKNOWN
 from vitrine.session import work_dir
 from vitrine.sources import store
 from vitrine.sources.tables import read_table, table_path
@@ -35,6 +35,7 @@ HOURLY_TABLE_COLUMNS = {
     "hourly_store": ("event_date", "event_hour", "country", "store_id", "views"),
     "hourly_referrer": ("event_date", "event_hour", "referrer_url", "views"),
     "hourly_client": ("event_date", "event_hour", "browser", "os", "views"),
+    "hourly_country": ("event_date", "event_hour", "country", "views"),
 }
 
 
@@ -73,6 +74,11 @@ def hourly_client_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stored(spark, _load_topic(spark, tables_dir, "hourly-client"), "hourly_client")
 
 
+def hourly_country_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the warehouse and return the stored hourly country counts (Unknown kept)."""
+    return _stored(spark, _load_topic(spark, tables_dir, "hourly-country"), "hourly_country")
+
+
 def build_star_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the star schema and list every stored dimension member."""
     root = _load_topic(spark, tables_dir, "star", hourly=False)
@@ -200,7 +206,7 @@ def daily_reports(
     hourly_referrer = on_day(spark.read.parquet(store.table_path(root, "hourly_referrer")), day)
     hourly_store = spark.read.parquet(store.table_path(root, "hourly_store"))
     hourly_client = on_day(spark.read.parquet(store.table_path(root, "hourly_client")), day)
-    facts = on_day(warehouse.denormalize(spark, root), day)
+    hourly_country = on_day(spark.read.parquet(store.table_path(root, "hourly_country")), day)
 
     def summed(df: DataFrame, *keys: str) -> DataFrame:
         return df.groupBy(*keys).agg(F.sum("views").cast("long").alias("views"))
@@ -214,7 +220,7 @@ def daily_reports(
     return {
         "top_products": reports.top_n(summed(hourly_product, "product_id"), "product_id", 10),
         "top_countries": reports.top_n(
-            reports.count_views(facts.where(F.col("country") != "Unknown"), "country"), "country", 10
+            summed(hourly_country.where(F.col("country") != UNKNOWN), "country"), "country", 10
         ),
         "top_referrers": reports.top_n(summed(hourly_referrer, "referrer_url"), "referrer_url", 5),
         "store_views": reports.by_views(
