@@ -184,3 +184,16 @@ def test_unscoped_upsert_moves_a_key_between_partitions(spark):
     store.upsert(moved, root, "t", ["id"], ["arrival"], ["day"], scoped=False)
     got = sorted((r.id, r.day) for r in spark.read.parquet(store.table_path(root, "t")).collect())
     assert got == [("a", "d2"), ("b", "d1")]
+
+
+def test_scoped_reads_prune_to_touched_partitions(spark):
+    root = _root(spark, "prune-upsert")
+    rows = spark.range(300).select(
+        F.col("id").cast("string").alias("id"), (F.col("id") % 30).alias("day"), F.col("id").alias("arrival")
+    )
+    store.overwrite(rows, root, "t", ["day"])
+    touched = spark.createDataFrame([("5", 5, 1), ("6", 7, 1)], "id string, day long, arrival long")
+    scoped = store.stored_partitions(spark, root, "t", touched, ["day"])
+    plan = scoped._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [day" in plan and "IN (5,7)" in plan
+    assert sorted({r.day for r in scoped.collect()}) == [5, 7]

@@ -180,11 +180,9 @@ def refresh_hourly(spark: SparkSession, root: str, touched: DataFrame) -> None:
     of those dates are joined to their dimensions once and written out, and
     the four tables are counted from that copy.
     """
-    facts = denormalize(spark, root)
-    dates = touched.select("event_date").distinct()
-    scoped = lookup_join(facts, dates, "event_date", "left_semi", store.PARTITION_FILTER_LIMIT)
+    facts = store.restrict_to_partitions(denormalize(spark, root), touched, ["event_date"])
     scoped = store.materialize(
-        scoped.select(
+        facts.select(
             "event_date", "event_hour", "product_id", "store_id", "referrer_url",
             "browser", "os", "country",
         )

@@ -19,6 +19,9 @@ from vitrine.session import checkpoint_dir
 # to every task as a pruning filter.
 PARTITION_FILTER_LIMIT = 100_000
 
+# Most partition values turned into a literal filter, which Spark prunes at
+# planning time; a micro-batch touches a handful of dates.
+STATIC_PRUNING_LIMIT = 1_000
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
@@ -74,19 +77,43 @@ def replace_partitions(
     )
 
 
+def restrict_to_partitions(
+    rows: DataFrame, touched: DataFrame, partition_by: Sequence[str]
+) -> DataFrame:
+    """Rows of a partitioned table whose partition values occur in `touched`.
+
+    Up to STATIC_PRUNING_LIMIT distinct partition values are fetched and
+    applied as a literal filter, so the scan lists and reads only those
+    partitions. Beyond that the rows are selected with a semi join.
+    """
+    keys = touched.select(*partition_by).distinct()
+    values = keys.limit(STATIC_PRUNING_LIMIT + 1).collect()
+    if len(values) > STATIC_PRUNING_LIMIT:
+        return lookup_join(rows, keys, list(partition_by), "left_semi", PARTITION_FILTER_LIMIT)
+    if len(partition_by) == 1:
+        column = partition_by[0]
+        present = [row[0] for row in values if row[0] is not None]
+        condition = F.col(column).isin(present)
+        if len(present) < len(values):
+            condition = condition | F.col(column).isNull()
+        return rows.where(condition)
+    condition = F.lit(False)
+    for row in values:
+        match = F.lit(True)
+        for column, value in zip(partition_by, row):
+            match = match & (F.col(column).isNull() if value is None else F.col(column) == F.lit(value))
+        condition = condition | match
+    return rows.where(condition)
+
+
 def stored_partitions(
     spark: SparkSession, root: str, name: str, touched: DataFrame, partition_by: Sequence[str]
 ) -> DataFrame | None:
-    """Stored rows of the partitions named in `touched`, or None if the table is absent.
-
-    The semi join on partition columns lets Spark prune the scan to those
-    partitions at run time.
-    """
+    """Stored rows of the partitions named in `touched`, or None if the table is absent."""
     stored = read_stored(spark, root, name)
     if stored is None:
         return None
-    keys = touched.select(*partition_by).distinct()
-    return lookup_join(stored, keys, list(partition_by), "left_semi", PARTITION_FILTER_LIMIT)
+    return restrict_to_partitions(stored, touched, partition_by)
 
 
 def upsert(

@@ -19,6 +19,35 @@ from vitrine.sources import store
 LANDED_COLUMNS = ("topic", "partition", "offset", "id", "time_stamp")
 
 
+# Most topic partitions whose offset ranges become a literal scan filter.
+RANGE_FILTER_LIMIT = 10_000
+
+
+def seen_positions(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """Stored positions inside the offset range `rows` covers in each topic partition.
+
+    The ranges (one per topic partition, a number bounded by the topic's
+    configuration) become a literal filter, so Parquet min/max statistics
+    skip every earlier file outside them.
+    """
+    ranges = rows.groupBy("topic", "partition").agg(
+        F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
+    )
+    bounds = ranges.limit(RANGE_FILTER_LIMIT + 1).collect()
+    if len(bounds) > RANGE_FILTER_LIMIT:
+        return lookup_join(earlier, ranges, ["topic", "partition"], "inner").where(
+            F.col("offset").between(F.col("_lo"), F.col("_hi"))
+        )
+    condition = F.lit(False)
+    for topic, partition, lo, hi in bounds:
+        condition = condition | (
+            (F.col("topic") == topic)
+            & (F.col("partition") == partition)
+            & F.col("offset").between(lo, hi)
+        )
+    return earlier.where(condition)
+
+
 def start_valid_landing(records: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
     """Start appending valid records, one row per topic position, to `folder`."""
 
@@ -32,13 +61,12 @@ def start_valid_landing(records: DataFrame, folder: str, checkpoint: str) -> Str
         except AnalysisException:
             earlier = None
         if earlier is not None:
-            ranges = rows.groupBy("topic", "partition").agg(
-                F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
-            )
-            seen = lookup_join(earlier, ranges, ["topic", "partition"], "inner").where(
-                F.col("offset").between(F.col("_lo"), F.col("_hi"))
+            rows = rows.join(
+                seen_positions(earlier, rows).select("topic", "partition", "offset"),
+                ["topic", "partition", "offset"],
+                "left_anti",
             )
-            rows = rows.join(seen.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
+        rows = rows.sortWithinPartitions("topic", "partition", "offset")
         rows.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch_id={batch_id}")
 
     return records.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).start()
