@@ -3,7 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitrine.schema import EVENT_SCHEMA
+from collections.abc import Sequence
+
+from pyspark.sql.types import StructType
+
+from vitrine.schema import EVENT_FIELDS, EVENT_SCHEMA
+
+# Fields that validation reads; every parse includes them.
+VALIDATION_FIELDS = ("id", "time_stamp")
 
 # time_stamp values outside [0, this) are not believable epoch seconds
 # (this bound is 2100-01-01T00:00:00Z).
@@ -15,14 +22,21 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_event(text: Column) -> Column:
-    """Parse event JSON against the fixed sixteen-field schema.
+def event_schema(fields: Sequence[str] = EVENT_FIELDS) -> StructType:
+    """The fixed event schema cut down to `fields` plus the validation fields."""
+    wanted = set(fields) | set(VALIDATION_FIELDS)
+    return StructType([f for f in EVENT_SCHEMA.fields if f.name in wanted])
+
+
+def parse_event(text: Column, fields: Sequence[str] = EVENT_FIELDS) -> Column:
+    """Parse event JSON against the fixed schema, materializing only `fields`.
 
     Parsing is permissive: a field whose value does not fit its type is NULL
     while the others survive, and broken or non-object JSON gives NULL fields.
-    No options are passed, so Spark can prune the fields a query never reads.
+    A field's value never depends on which other fields are parsed, so a job
+    that reads a few fields parses only those.
     """
-    return F.from_json(text, EVENT_SCHEMA)
+    return F.from_json(text, event_schema(fields))
 
 
 def is_json_object(text: Column) -> Column:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.payload import parse_event, payload_text, reject_reason
+from collections.abc import Sequence
+
+from vitrine.functions.payload import VALIDATION_FIELDS, parse_event, payload_text, reject_reason
 from vitrine.schema import EVENT_FIELDS, POSITION
 
 
@@ -12,21 +14,22 @@ def with_payload(records: DataFrame) -> DataFrame:
     return records.withColumn("payload", payload_text(F.col("value")))
 
 
-def with_event(records: DataFrame) -> DataFrame:
-    """Add 'payload' and the parsed 'event' struct; one row out per row in.
+def with_event(records: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """Add 'payload' and the parsed 'event' struct of `fields`; one row out per row in.
 
     The parse sits in a one-element explode. A later filter on the event's
     fields (validation) then stays above it, so each payload is parsed once;
     otherwise Catalyst copies the parse into the filter once per field read.
+    The explode also hides which fields are read later, so callers name them.
     """
     return with_payload(records).select(
-        "*", F.explode(F.array(parse_event(F.col("payload")))).alias("event")
+        "*", F.explode(F.array(parse_event(F.col("payload"), fields))).alias("event")
     )
 
 
 def flatten_event(df: DataFrame, *keep: str) -> DataFrame:
-    """Select the kept columns followed by the sixteen event fields."""
-    return df.select(*keep, *[F.col("event").getField(f).alias(f) for f in EVENT_FIELDS])
+    """Select the kept columns followed by the parsed event fields, in schema order."""
+    return df.select(*keep, "event.*")
 
 
 def decode_events(records: DataFrame, *keep: str) -> DataFrame:
@@ -43,16 +46,16 @@ def payload_frame(records: DataFrame) -> DataFrame:
     return records.select("partition", "offset", payload_text(F.col("value")).alias("payload"))
 
 
-def with_reason(records: DataFrame) -> DataFrame:
-    """Decode and add 'reason', NULL for records that count as events."""
-    decoded = with_event(records)
+def with_reason(records: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """Decode `fields` and add 'reason', NULL for records that count as events."""
+    decoded = with_event(records, fields)
     return decoded.withColumn("reason", reject_reason(F.col("event"), F.col("payload")))
 
 
 def rejected_positions(records: DataFrame) -> DataFrame:
     """Rejected topic positions with their reason and broker arrival time, each once."""
     return (
-        with_reason(records)
+        with_reason(records, VALIDATION_FIELDS)
         .where(F.col("reason").isNotNull())
         .select(*POSITION, "reason", F.col("timestamp").alias("arrival"))
         .distinct()
@@ -64,13 +67,16 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return rejected_positions(records).select("partition", "offset", "reason")
 
 
-def valid_records(records: DataFrame) -> DataFrame:
-    """Records that pass validation, still carrying 'event' and their topic columns.
+def valid_records(records: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """Records that pass validation, still carrying 'event' (of `fields`) and their
+    topic columns.
 
     Exact copies of a record (same position) are kept; callers that need one
     row per position use distinct_positions.
     """
-    return with_reason(records).where(F.col("reason").isNull()).drop("reason", "payload")
+    return (
+        with_reason(records, fields).where(F.col("reason").isNull()).drop("reason", "payload")
+    )
 
 
 def distinct_positions(records: DataFrame) -> DataFrame:

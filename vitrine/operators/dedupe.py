@@ -21,7 +21,8 @@ def _arrival_key() -> F.Column:
 def kept_events(valid: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """One row per id: the chosen event fields of its earliest-arriving record.
 
-    'valid' carries the parsed 'event' struct and the record's topic columns.
+    'valid' carries the parsed 'event' struct (with at least `fields`) and the
+    record's topic columns.
     The output adds 'arrival', 'partition' and 'offset' of the kept record.
     Exact copies of a record do not change which record is kept, so this
     needs no separate pass over positions.

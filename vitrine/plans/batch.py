@@ -50,7 +50,8 @@ VIEW_COLLECTIONS = ("view_product_detail", "select_product_option")
 
 
 def _kept(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
-    return kept_events(valid_records(topic_records(spark, tables_dir)), ("id", *fields))
+    wanted = ("id", *fields)
+    return kept_events(valid_records(topic_records(spark, tables_dir), wanted), wanted)
 
 
 # --- decoding and validation -------------------------------------------------
@@ -79,7 +80,7 @@ def valid_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per event id: the earliest delivery kept and the number of deliveries."""
-    return deliveries(valid_records(topic_records(spark, tables_dir)))
+    return deliveries(valid_records(topic_records(spark, tables_dir), ("id",)))
 
 
 def rejected_by_reason_job(spark: SparkSession, tables_dir: str) -> DataFrame:

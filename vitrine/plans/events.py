@@ -46,7 +46,7 @@ def enriched_from_records(
     Besides the enriched columns the rows carry the kept record's arrival,
     partition and offset and the payload fields asked for.
     """
-    kept = kept_events(valid_records(records), fields)
+    kept = kept_events(valid_records(records, fields), fields)
     return enrich(kept, countries, utc_offset)
 
 
@@ -69,5 +69,5 @@ def enriched_columns(events: DataFrame) -> DataFrame:
 
 def with_deliveries(events: DataFrame, records: DataFrame) -> DataFrame:
     """Add each event's number of distinct deliveries."""
-    counts = deliveries(valid_records(records)).select("id", "deliveries")
+    counts = deliveries(valid_records(records, ("id",))).select("id", "deliveries")
     return events.join(counts, "id", "inner")

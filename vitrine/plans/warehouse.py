@@ -227,7 +227,7 @@ def load_records(
     scoped=False to merge the whole fact table.
     """
     load_rejects(rejected_positions(records), root)
-    kept = kept_events(valid_records(records), LOAD_FIELDS)
+    kept = kept_events(valid_records(records, LOAD_FIELDS), LOAD_FIELDS)
     load_events(enrich(kept, countries), root, hourly, scoped)
 
 

@@ -20,6 +20,18 @@ from vitrine.operators.decode import flatten_event, valid_records
 from vitrine.operators.enrich import enrich
 from vitrine.sources import store
 
+# Payload fields the live reports read.
+LIVE_FIELDS = (
+    "id",
+    "time_stamp",
+    "user_agent",
+    "store_id",
+    "current_url",
+    "referrer_url",
+    "collection",
+    "product_id",
+)
+
 # Events more than this far behind the newest event time may be dropped from live counts.
 LATENESS = "2 hours"
 
@@ -67,7 +79,8 @@ def included_events(
     future_tolerance: str = FUTURE_TOLERANCE,
 ) -> DataFrame:
     """Valid, enriched records that live counts may include (batch or stream)."""
-    valid = flatten_event(valid_records(records), "topic", "partition", "offset", "timestamp")
+    parsed = valid_records(records, LIVE_FIELDS)
+    valid = flatten_event(parsed, "topic", "partition", "offset", "timestamp")
     enriched = enrich(valid, countries, utc_offset)
     limit = F.col("timestamp") + F.expr(f"INTERVAL {future_tolerance}")
     return enriched.where(F.col("event_ts") <= limit)
