@@ -197,3 +197,19 @@ def test_scoped_reads_prune_to_touched_partitions(spark):
     plan = scoped._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [day" in plan and "IN (5,7)" in plan
     assert sorted({r.day for r in scoped.collect()}) == [5, 7]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hot_keys_are_combined_before_shuffles(spark, tables_root):
+    tables_dir = os.path.join(tables_root, "sf0.001")
+    top = batch.top_products_job(spark, tables_dir)
+    top.collect()
+    plan = _plan(top)
+    assert "partial_min_by" in plan and "partial_count" in plan
+    history = batch.daily_top_products_history_job(spark, tables_dir)
+    history.collect()
+    plan = _plan(history)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
