@@ -37,8 +37,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
     When the setting is missing, a local session gets a fresh folder of its
-    own; a cluster session falls back to the SQL warehouse folder, which is
-    shared storage there, never a machine-local temporary folder.
+    own. A cluster session is refused: its executors could not read a folder
+    on the driver's machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -46,12 +46,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        base = tempfile.mkdtemp(prefix="vitrine-")
-    else:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        base = f"{warehouse.rstrip('/')}/_vitrine_checkpoints"
-    sc.setCheckpointDir(base)
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="vitrine-"))
     return sc.getCheckpointDir()
 
 
