@@ -34,4 +34,4 @@ class Staging:
         if path is None:
             return
         jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        jvm_path.getFileSystem(self.spark._jsc.sparkContext().hadoopConfiguration()).delete(jvm_path, True)
+        jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
