@@ -149,7 +149,7 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
 
 def encoding_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """One row per document: `doc_id`, `n_tokens`, `ids_sha256` and `decoded_sha256`.
+    """One row per document: `doc_id`, `n_tokens`, `ids_sha256`, `decoded_sha256` and `token_ids`.
 
     Encodes each text, decodes the ids again and returns digests of both, so
     that an encoding can be compared without moving it.
@@ -160,6 +160,7 @@ def encoding_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
         F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
     )
 
 
@@ -170,4 +171,5 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 def byte_bpe_job(spark, tables_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again."""
-    return encoding_digests(spark.read.parquet(f"{tables_dir}/documents.parquet"), vocabulary_path())
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return encoding_digests(docs, vocabulary_path()).drop("token_ids")

@@ -225,7 +225,8 @@ def identify(texts, model: dict, spark):
         for batch in batches:
             yield pa.array([one for block in _blocks(batch) for one in _identify_block(block, shared.value)], RESULT)
 
-    return identify_texts(texts)
+    # Not repeated by the optimizer where a filter and a column both read the result.
+    return identify_texts.asNondeterministic()(texts)
 
 
 def held_out(ids):
