@@ -66,7 +66,8 @@ def repeated_lines(
     )
     # Each task sums up its own lines first, so a very common line sends one row from each.
     holders = hashed.groupBy("hash", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    repeated = holders.where(F.col("first") < F.col("last"))
+    # Stored, so that the join below has its own shuffle, in which Spark splits such a line.
+    repeated = staging.save(holders.where(F.col("first") < F.col("last")))
     later = hashed.join(repeated, ["hash", "check"]).where(F.col("doc_id") > F.col("first"))
     places = later.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("place")).alias("places"))
     return places.select("doc_id", "text_hash", _runs(F.col("places")).alias("dropped"))
