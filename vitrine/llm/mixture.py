@@ -52,7 +52,7 @@ def assign_shards(
     bins = total // BIN_ROWS + 1
     # The upper 31 bits of the lot, moved to start at 0, cut into equal ranges.
     lot_bin = F.shiftright((F.shiftright("lot", 33) + (1 << 30)) * bins, 31)
-    sizes = shuffled.groupBy("source").agg(F.count("*").alias("source_rows"))
+    sizes = staging.save(shuffled.groupBy("source").agg(F.count("*").alias("source_rows")))
     ranked = _ranked(shuffled.withColumn("lot_bin", lot_bin), ["source"], "lot_bin", ["lot", "tie"], "rank", staging)
     fraction = (F.col("rank") + 0.5) / F.col("source_rows")
     mixed = staging.save(

@@ -152,7 +152,9 @@ def _similar_paragraphs(docs: DataFrame, distinct: DataFrame, staging: Staging)
     `distinct` has each different paragraph once, with a place where it stands.
     """
     banded = distinct.select("paragraph", F.posexplode("bands").alias("band", "value"))
-    sizes = banded.groupBy("band", "value").agg(F.count("*").alias("members")).where(F.col("members") > 1)
+    # Stored, like the repeats below, so that the join has its own shuffle, in which Spark splits common values.
+    sizes = banded.groupBy("band", "value").agg(F.count("*").alias("members"))
+    sizes = staging.save(sizes.where(F.col("members") > 1))
     shared = staging.save(banded.join(sizes, ["band", "value"]))
     wanted = shared.select("paragraph").distinct().join(distinct, "paragraph")
     by_text = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("paragraph", "first_word")).alias("wanted"))
@@ -201,7 +203,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         .select("doc_id", "first_word", F.coalesce("component", "paragraph").alias("passage_id"))
     )
     holders = placed.groupBy("passage_id").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-    repeated = holders.where(F.col("first_doc_id") < F.col("last_doc_id")).drop("last_doc_id")
+    repeated = staging.save(holders.where(F.col("first_doc_id") < F.col("last_doc_id")).drop("last_doc_id"))
     return (
         placed.distinct()
         .join(repeated, "passage_id")

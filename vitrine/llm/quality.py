@@ -93,14 +93,16 @@ def with_failures(measured: DataFrame) -> DataFrame:
     return measured.withColumn("base_failed", base).withColumn("any_failed", base | others)
 
 
-def host_rates(failures: DataFrame) -> DataFrame:
+def host_rates(failures: DataFrame, staging: Staging) -> DataFrame:
     """One row per host: `host`, `documents`, `failed` and its shrunken failure `rate`.
 
     The beta prior has the mean of all documents, and a weight that follows
     from how much the hosts' shares differ beyond what chance explains.
     """
-    hosts = failures.groupBy("host").agg(
-        F.count("*").alias("documents"), F.sum(F.col("any_failed").cast("int")).alias("failed")
+    hosts = staging.save(
+        failures.groupBy("host").agg(
+            F.count("*").alias("documents"), F.sum(F.col("any_failed").cast("int")).alias("failed")
+        )
     )
     rate = F.col("failed") / F.col("documents")
     totals = hosts.agg(
@@ -124,9 +126,10 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     passes the base rules and its host passes. Documents without a host are
     judged together, as if they came from one. Repeated rows each count.
     """
-    failures = Staging(docs.sparkSession, "quality").save(with_failures(measure(docs)))
+    staging = Staging(docs.sparkSession, "quality")
+    failures = staging.save(with_failures(measure(docs)))
     host = lambda: F.coalesce(F.concat(F.lit("="), F.col("host")), F.lit("")).alias("host_key")
-    rates = host_rates(failures).select(host(), F.col("rate").alias("host_rate"))
+    rates = host_rates(failures, staging).select(host(), F.col("rate").alias("host_rate"))
     judged = failures.withColumn("host_key", host()).join(rates, "host_key", "left")
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -124,7 +124,7 @@ def _links_of_shards(max_bits: int):
     return find
 
 
-def near_fingerprint_links(points: DataFrame, max_bits: int) -> DataFrame:
+def near_fingerprint_links(points: DataFrame, max_bits: int, staging: Staging) -> DataFrame:
     """Links `a`, `b` between the nodes of distinct fingerprints (`fp`, `node`) within `max_bits`.
 
     The links connect exactly what all close pairs would connect. A shard of
@@ -136,8 +136,8 @@ def near_fingerprint_links(points: DataFrame, max_bits: int) -> DataFrame:
         for table, mask in enumerate(block_masks(max_bits))
     ]
     members = points.select("fp", "node", F.explode(F.array(*keys)).alias("key")).select("fp", "node", "key.*")
-    # At most one row for every SHARD_SIZE members; Spark decides by size whether to broadcast it.
-    large = (
+    # At most one row for every SHARD_SIZE members. Stored, its size is known and decides how it is joined.
+    large = staging.save(
         members.groupBy("block", "value")
         .agg(F.ceil(F.count("*") / SHARD_SIZE).cast("int").alias("parts"))
         .where(F.col("parts") > 1)
@@ -179,7 +179,7 @@ def near_duplicate_groups(
         docs.select(F.col(id_column).alias("doc_id"), fingerprints(F.col(text_column), shingle_words).alias("fp"))
     )
     points = staging.save(marked.groupBy("fp").agg(F.min("doc_id").cast("bigint").alias("node")))
-    links = near_fingerprint_links(points.where(F.col("node").isNotNull()), max_bits)
+    links = near_fingerprint_links(points.where(F.col("node").isNotNull()), max_bits, staging)
     components = connected_components(links, staging)
     classes = points.join(components, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
     return marked.join(classes, "fp").select(
