@@ -1,29 +1,32 @@
 """Passages that repeat across documents.
 
-A repeated passage can begin anywhere, so texts are cut into paragraphs by
-their content: a paragraph starts where the hash of five words is the smallest
-around, which is at the same words wherever they stand. Any two texts that
-share a passage of `PARAGRAPH_WORDS + REACH - 1` words share a paragraph.
-
-Equal paragraphs meet by hash. Others meet where a band of their MinHash
-signatures is equal, are compared shingle by shingle, and form classes by
-connected components.
+Two kinds of pieces are compared. Paragraphs, the longer lines of a text, meet
+where a band of their MinHash signatures is equal, are compared shingle by
+shingle and form classes by connected components. A passage can also repeat in
+the middle of other text, so texts are cut by their content as well: a window
+starts where the hash of five words is the smallest around, which is at the
+same words wherever they stand. Equal windows meet by hash. Any two texts that
+share a passage of `WINDOW_WORDS + REACH - 1` words share a window.
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
-from vitrine.llm.decontamination import shingle_hashes, word_hashes
+from vitrine.llm.decontamination import SEPARATORS, shingle_hashes
 from vitrine.sources.staging import Staging
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-PARAGRAPH_WORDS = 26
+
+# Words of a window, and of the shortest paragraph.
+WINDOW_WORDS = 26
 REACH = 25
 
 # Four bands of two hashes: of two paragraphs with similarity 0.8, 98 in 100 share a band.
@@ -46,84 +49,87 @@ def _sliding(values: np.ndarray, width: int, smaller) -> np.ndarray:
     return values
 
 
-def paragraph_starts(shingles: np.ndarray, n_words: int) -> np.ndarray:
-    """First words of the paragraphs of a text, from its shingle hashes."""
-    last = n_words - PARAGRAPH_WORDS
-    if last < 0:
-        return np.zeros(0, np.int64)
-    candidates = shingles[: last + 1]
+def window_starts(shingles: np.ndarray, n_words: int) -> np.ndarray:
+    """First words of the windows of a text, from its shingle hashes."""
+    candidates = shingles[: max(n_words - WINDOW_WORDS + 1, 0)]
     if len(candidates) <= REACH:
-        return np.array([candidates.argmin()])
+        return np.array([candidates.argmin()] if len(candidates) else [], np.int64)
     least = _sliding(candidates, REACH, np.minimum)
     ends = np.full(REACH - 1, least.min())
     return np.flatnonzero(_sliding(np.concatenate([ends, least, ends]), REACH, np.maximum) == candidates)
 
 
-def text_paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and shingle hashes (one row each) of a text's different paragraphs."""
-    words = word_hashes(text)
-    shingles = shingle_hashes(words, SHINGLE_WORDS)
-    starts = paragraph_starts(shingles, len(words))
-    rows = shingles[starts[:, None] + np.arange(PARAGRAPH_WORDS - SHINGLE_WORDS + 1)]
-    return starts, rows
+def split_words(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word, ignoring case and ASCII signs, and the place where each line ends."""
+    lines = [line.translate(SEPARATORS).split() for line in (text or "").lower().encode().split(b"\n")]
+    ends = np.cumsum([len(line) for line in lines])
+    return np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(lines)), np.uint64, ends[-1]), ends
 
 
-def _paragraph_hash(rows: np.ndarray) -> np.ndarray:
-    """One hash for each row of shingles."""
+def text_pieces(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First word, number of words and hash of each piece, paragraphs first, and the paragraphs' bands."""
+    words, ends = split_words(text)
+    shingles = shingle_hashes(words, SHINGLE_WORDS)
+    starts = np.concatenate([[0], ends[:-1]])
+    long = ends - starts >= WINDOW_WORDS
+    starts, sizes = starts[long], (ends - starts)[long]
+    last = starts + sizes - SHINGLE_WORDS + 1
+    hashes = [xxhash.xxh64_intdigest(shingles[a:b].tobytes()) for a, b in zip(starts, last)]
+    bands = np.zeros((len(starts), BANDS), np.uint64)
+    if len(starts):
+        edges = np.column_stack([starts, last]).ravel()
+        padded = np.append(shingles, np.uint64(0))
+        for number, factor in enumerate(MULTIPLIERS):
+            mixed = padded * factor
+            least = np.minimum.reduceat(mixed ^ mixed >> np.uint64(31), edges)[::2]
+            band = number % BANDS
+            bands[:, band] = (bands[:, band] + least) * np.uint64(0xC2B2AE3D27D4EB4F) + np.uint64(number)
+    windows = window_starts(shingles, len(words))
+    rows = shingles[windows[:, None] + np.arange(WINDOW_WORDS - SHINGLE_WORDS + 1)]
     odd = np.arange(1, 2 * rows.shape[1], 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     mixed = (rows * odd).sum(axis=1, dtype=np.uint64)
-    return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-
-
-def _bands(rows: np.ndarray) -> np.ndarray:
-    """A hash for each band of each row's MinHash signature."""
-    minima = [((rows * factor) ^ (rows * factor) >> np.uint64(31)).min(axis=1) for factor in MULTIPLIERS]
-    bands = np.zeros((len(rows), BANDS), np.uint64)
-    for number, least in enumerate(minima):
-        bands[:, number % BANDS] = (bands[:, number % BANDS] + least) * np.uint64(0xC2B2AE3D27D4EB4F) + np.uint64(number)
-    return bands
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return (
+        np.concatenate([starts, windows]),
+        np.concatenate([sizes, np.full(len(windows), WINDOW_WORDS)]),
+        np.concatenate([np.array(hashes, np.uint64), mixed]),
+        bands,
+    )
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, starts, hashes, bands = [], [], [], []
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            first, rows = text_paragraphs(text.as_py())
-            ids.append(np.full(len(first), doc_id))
-            starts.append(first)
-            hashes.append(_paragraph_hash(rows))
-            bands.append(_bands(rows))
-        if not ids:
+        if not batch.num_rows:
             continue
-        band_values = pa.array(np.concatenate(bands).view(np.int64).ravel())
-        n = sum(map(len, starts))
+        found = [text_pieces(text.as_py()) for text in batch.column(1)]
+        starts, sizes, hashes, bands = (np.concatenate(part) for part in zip(*found))
+        ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(part[0]) for part in found])
+        # Windows have no bands; their lists are null.
+        lengths = np.concatenate([np.repeat([BANDS, 0], [len(part[3]), len(part[0]) - len(part[3])]) for part in found])
+        offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+        lists = pa.ListArray.from_arrays(offsets, pa.array(bands.view(np.int64).ravel()), mask=pa.array(lengths == 0))
         yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.concatenate(ids), pa.int64()),
-                pa.array(np.concatenate(starts), pa.int32()),
-                pa.array(np.concatenate(hashes).view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(np.arange(0, BANDS * n + 1, BANDS), pa.int32()), band_values),
-            ],
-            names=["doc_id", "first_word", "paragraph", "bands"],
+            [pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(sizes, pa.int32()), pa.array(hashes.view(np.int64)), lists],
+            names=["doc_id", "first_word", "n_words", "piece", "bands"],
         )
 
 
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of wanted paragraphs, from the texts that hold them."""
-    schema = pa.schema([("paragraph", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+    """The shingles of wanted paragraphs, 32 bits of each, from the texts that hold them."""
+    schema = pa.schema([("piece", pa.int64()), ("shingles", pa.list_(pa.int32()))])
     for batch in batches:
         found = []
         for text, wanted in zip(batch.column(0), batch.column(1).to_pylist()):
-            shingles = shingle_hashes(word_hashes(text.as_py()), SHINGLE_WORDS).view(np.int64)
+            shingles = (shingle_hashes(split_words(text.as_py())[0], SHINGLE_WORDS) >> np.uint64(32)).astype(np.uint32)
             for one in wanted:
-                row = shingles[one["first_word"] : one["first_word"] + PARAGRAPH_WORDS - SHINGLE_WORDS + 1]
-                found.append({"paragraph": one["paragraph"], "shingles": row.tolist()})
+                row = shingles[one["first_word"] : one["first_word"] + one["n_words"] - SHINGLE_WORDS + 1]
+                found.append({"piece": one["piece"], "shingles": np.unique(row).view(np.int32)})
         yield pa.RecordBatch.from_pylist(found, schema)
 
 
 def similar_members(members: list[dict]) -> Iterator[tuple[int, int]]:
     """Links that connect all paragraphs of a bucket whose shingle sets are similar enough."""
-    waiting = [(one["paragraph"], frozenset(one["shingles"])) for one in members]
+    waiting = [(one["piece"], frozenset(one["shingles"])) for one in members]
     while waiting:
         reached = [waiting.pop()]
         while reached:
@@ -146,76 +152,69 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=["a", "b"])
 
 
-def _similar_paragraphs(docs: DataFrame, distinct: DataFrame, staging: Staging) -> DataFrame:
-    """Links between different paragraphs whose shingles are similar enough.
-
-    `distinct` has each different paragraph once, with a place where it stands.
-    """
-    banded = distinct.select("paragraph", F.posexplode("bands").alias("band", "value"))
+def _similar_paragraphs(texts: DataFrame, paragraphs: DataFrame, staging: Staging) -> DataFrame:
+    """Links between different paragraphs whose shingles are similar enough."""
+    place = F.struct("doc_id", "first_word", "n_words", "bands")
+    distinct = staging.save(paragraphs.groupBy("piece").agg(F.min(place).alias("at")).select("piece", "at.*"))
+    banded = distinct.select("piece", F.posexplode("bands").alias("band", "value"))
     # Stored, like the repeats below, so that the join has its own shuffle, in which Spark splits common values.
     sizes = banded.groupBy("band", "value").agg(F.count("*").alias("members"))
     sizes = staging.save(sizes.where(F.col("members") > 1))
     shared = staging.save(banded.join(sizes, ["band", "value"]))
-    wanted = shared.select("paragraph").distinct().join(distinct, "paragraph")
-    by_text = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("paragraph", "first_word")).alias("wanted"))
-    contents = docs.join(by_text, "doc_id").select("text", "wanted").mapInArrow(
-        _fetch, "paragraph bigint, shingles array<bigint>"
+    wanted = distinct.join(shared.select("piece").distinct(), "piece")
+    by_text = staging.save(
+        wanted.groupBy("doc_id").agg(F.collect_list(F.struct("piece", "first_word", "n_words")).alias("wanted"))
+    )
+    contents = staging.save(
+        texts.join(by_text, "doc_id")
+        .select("text", "wanted")
+        .mapInArrow(_fetch, "piece bigint, shingles array<int>")
+        .dropDuplicates(["piece"])
     )
-    contents = staging.save(contents.dropDuplicates(["paragraph"]))
     parts = F.ceil(F.col("members") / BUCKET_SIZE).cast("int")
-    part = F.pmod(F.xxhash64("paragraph"), parts).cast("int")
+    part = F.pmod(F.xxhash64("piece"), parts).cast("int")
     dealt = shared.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
     buckets = (
-        dealt.join(contents, "paragraph")
+        dealt.join(contents, "piece")
         .groupBy("band", "value", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
-        .agg(F.collect_list(F.struct("paragraph", "shingles")).alias("members"))
+        .agg(F.collect_list(F.struct("piece", "shingles")).alias("members"))
         .where(F.size("members") > 1)
     )
     return buckets.select("members").mapInArrow(_verify, "a bigint, b bigint")
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document and paragraph that another document holds too, or nearly so.
+    """One row per document and passage that another document holds too, or nearly so.
 
     Columns: `doc_id`, `first_word` (from 0), `n_words`, `passage_id` (equal
     for all copies of a passage), `first_doc_id` (the document that keeps it)
     and `removed`, false there and true elsewhere. Words are compared without
-    case and ASCII signs.
+    case and ASCII signs. Passages of a document may overlap.
 
-    A paragraph that stands in one document only, however often, is no repeat.
-    Null, empty and short texts have no paragraphs; rows with a null id are
-    left out, and repeated rows count as one document.
+    What stands in one document only, however often, is no repeat. Null, empty
+    and short texts have no passages; rows with a null id are left out, and
+    repeated rows count as one document.
     """
     staging = Staging(docs.sparkSession, "passages")
     texts = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text")
     )
-    paragraphs = staging.save(
-        texts.mapInArrow(_cut, "doc_id bigint, first_word int, paragraph bigint, bands array<bigint>")
+    pieces = staging.save(
+        texts.mapInArrow(_cut, "doc_id bigint, first_word int, n_words int, piece bigint, bands array<bigint>")
     )
-    distinct = paragraphs.groupBy("paragraph").agg(F.min(F.struct("doc_id", "first_word", "bands")).alias("at"))
-    distinct = staging.save(distinct.select("paragraph", "at.*"))
-    links = _similar_paragraphs(texts, distinct, staging)
-    classes = connected_components(links, staging).withColumnRenamed("node", "paragraph")
-    placed = staging.save(
-        paragraphs.drop("bands")
-        .join(classes, "paragraph", "left")
-        .select("doc_id", "first_word", F.coalesce("component", "paragraph").alias("passage_id"))
+    paragraphs, windows = pieces.where(F.col("bands").isNotNull()), pieces.where(F.col("bands").isNull())
+    links = staging.save(_similar_paragraphs(texts, paragraphs, staging))
+    classes = connected_components(links, staging).withColumnRenamed("node", "piece")
+    columns = ["doc_id", "first_word", "n_words"]
+    placed = (
+        paragraphs.join(classes, "piece", "left")
+        .select(*columns, F.coalesce("component", "piece").alias("passage_id"))
+        .unionByName(windows.select(*columns, F.col("piece").alias("passage_id")))
     )
     holders = placed.groupBy("passage_id").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
     repeated = staging.save(holders.where(F.col("first_doc_id") < F.col("last_doc_id")).drop("last_doc_id"))
-    return (
-        placed.distinct()
-        .join(repeated, "passage_id")
-        .select(
-            "doc_id",
-            "first_word",
-            F.lit(PARAGRAPH_WORDS).alias("n_words"),
-            "passage_id",
-            "first_doc_id",
-            (F.col("doc_id") > F.col("first_doc_id")).alias("removed"),
-        )
-    )
+    found = placed.join(repeated, "passage_id").withColumn("removed", F.col("doc_id") > F.col("first_doc_id"))
+    return found.select(*columns, "passage_id", "first_doc_id", "removed").distinct()
 
 
 def repeated_passages_job(spark, tables_dir: str) -> DataFrame:
