@@ -30,7 +30,7 @@ BLOCK_TOKENS = 1_000_000
 SELECT_STEP = 256
 
 # Words remembered by a Python worker; it forgets them all beyond that.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 # Lower-case Latin letters with at most one point or comma after them.
 PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,]?)").fullmatch
