@@ -8,6 +8,7 @@ mapping the pieces' characters back to bytes.
 """
 
 import base64
+import hashlib
 import os
 import struct
 from collections.abc import Iterable, Iterator
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pre-tokens remembered by a Python worker; it forgets them all beyond that.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 UNKNOWN = "<unk>"
 
@@ -154,13 +155,26 @@ def encoding_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     Encodes each text, decodes the ids again and returns digests of both, so
     that an encoding can be compared without moving it.
     """
-    both = decode_ids(encode_texts(docs, vocabulary), vocabulary)
+    model = docs.sparkSession.sparkContext.broadcast(sentencepiece_model(read_ranks(vocabulary)))
+
+    # One function for both ways, so that a task needs one Python worker and one vocabulary.
+    @F.arrow_udf("struct<token_ids: binary, decoded_sha256: string>")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = coder(model.value)
+        for batch in batches:
+            ids = [bpe.encode(text.as_py() or "") for text in batch]
+            digests = [hashlib.sha256(bpe.decode(np.frombuffer(one, "<u4").tolist())).hexdigest() for one in ids]
+            yield pa.StructArray.from_arrays(
+                [pa.array(ids, pa.binary()), pa.array(digests, pa.string())], ["token_ids", "decoded_sha256"]
+            )
+
+    both = docs.select("doc_id", round_trip(F.col("text")).alias("both"))
     return both.select(
         "doc_id",
-        F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "token_ids",
+        F.expr("octet_length(both.token_ids) div 4").alias("n_tokens"),
+        F.sha2("both.token_ids", 256).alias("ids_sha256"),
+        "both.decoded_sha256",
+        "both.token_ids",
     )
 
 
