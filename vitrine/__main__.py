@@ -12,6 +12,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import SparkSession
+
 from vitrine.plans import batch, warehouse_jobs
 from vitrine.session import local_session
 from vitrine.streaming import jobs as stream_jobs
@@ -39,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--collections", help="comma-separated event types counted as views")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--output", help="write the result as Parquet here instead of printing")
-    parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
+    parser.add_argument("--master", default=None, help="Spark master, e.g. local[8] or yarn")
     args = parser.parse_args(argv)
 
     jobs = available_jobs()
@@ -62,11 +64,11 @@ def main(argv: list[str] | None = None) -> int:
             parser.error(f"{args.job} takes no --{key.replace('_', '-')}")
         options[key] = value.split(",") if key == "collections" else value
 
-    if args.master:
+    if args.master and not args.master.startswith("local["):
+        spark = SparkSession.builder.master(args.master).appName(f"vitrine {args.job}").getOrCreate()
+    elif args.master:
         spark = local_session("vitrine", cores=args.master.removeprefix("local[").removesuffix("]"))
     else:
-        from pyspark.sql import SparkSession
-
         spark = SparkSession.builder.appName(f"vitrine {args.job}").getOrCreate()
     result = job(spark, args.tables_dir, **options)
     if args.output:

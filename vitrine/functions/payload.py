@@ -28,15 +28,31 @@ def event_schema(fields: Sequence[str] = EVENT_FIELDS) -> StructType:
     return StructType([f for f in EVENT_SCHEMA.fields if f.name in wanted])
 
 
+def is_valid_json(text: Column) -> Column:
+    """True when the text is one JSON value by the standard, and nothing else.
+
+    Spark's parser also takes single quotes, NaN and text after the value. The
+    first check refuses the former two, the second the latter: between
+    brackets, the text must be an array of one element.
+    """
+    strict = {
+        "columnNameOfCorruptRecord": "_corrupt",
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false",
+    }
+    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.from_json(text, "_corrupt string", strict)["_corrupt"].isNull() & one_value
+
+
 def parse_event(text: Column, fields: Sequence[str] = EVENT_FIELDS) -> Column:
     """Parse event JSON against the fixed schema, materializing only `fields`.
 
     Parsing is permissive: a field whose value does not fit its type is NULL
-    while the others survive, and broken or non-object JSON gives NULL fields.
+    while the others survive, and invalid or non-object JSON gives NULL fields.
     A field's value never depends on which other fields are parsed, so a job
     that reads a few fields parses only those.
     """
-    return F.from_json(text, event_schema(fields))
+    return F.when(is_valid_json(text), F.from_json(text, event_schema(fields)))
 
 
 def is_json_object(text: Column) -> Column:
@@ -55,7 +71,7 @@ def reject_reason(event: Column, text: Column) -> Column:
     stamp = event.getField("time_stamp")
     id_missing = event_id.isNull() | (event_id == "")
     return (
-        F.when(text.isNull() | (text == ""), F.lit("unparseable"))
+        F.when(text.isNull() | (text == "") | event.isNull(), F.lit("unparseable"))
         .when(
             id_missing,
             F.when(is_json_object(text), F.lit("missing_id")).otherwise(

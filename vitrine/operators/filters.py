@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.timefns import DEFAULT_UTC_OFFSET
+
 
 def views(events: DataFrame, collections: Sequence[str] | None = None) -> DataFrame:
     """Events that count as views: all of them, or those of the listed event types.
@@ -19,9 +21,10 @@ def views(events: DataFrame, collections: Sequence[str] | None = None) -> DataFr
 
 
 def as_date(day: dt.date | str | None) -> dt.date:
-    """A report day from a date or ISO text; None means today (UTC)."""
+    """A report day from a date or ISO text; None means today where report days are counted."""
     if day is None:
-        return dt.datetime.now(dt.timezone.utc).date()
+        zone = dt.datetime.fromisoformat(f"2000-01-01T00:00{DEFAULT_UTC_OFFSET}").tzinfo
+        return dt.datetime.now(zone).date()
     if isinstance(day, str):
         return dt.date.fromisoformat(day)
     return day

@@ -58,7 +58,11 @@ class TopicReplay:
         stop_after: int | None = None,
     ) -> None:
         """Land every slice and process it; with stop_after, stop the query after that
-        slice and start a fresh one from the same checkpoint for the rest."""
+        slice, or the last but one, and start a fresh one from the same checkpoint for the rest."""
+        if stop_after is not None:
+            if self.count < 2:
+                raise ValueError("a restart needs records of two arrival times at least")
+            stop_after = min(stop_after, self.count - 2)
         self.land(0)
         query = start()
         try:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vitrine.operators.joins import lookup_join
+from vitrine.operators.joins import fits_broadcast
 from vitrine.session import checkpoint_dir
 
 # Most distinct partition values one write may replace when they are shipped
@@ -31,7 +31,9 @@ def read_stored(spark: SparkSession, root: str, name: str, schema: StructType |
     """The stored table, or None (or an empty frame with `schema`) when absent."""
     try:
         return spark.read.parquet(table_path(root, name))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         if schema is None:
             return None
         return spark.createDataFrame([], schema)
@@ -63,12 +65,11 @@ def replace_partitions(
 ) -> None:
     """Replace only the partitions present in `df`; the others stay untouched.
 
-    With `cluster`, rows are first gathered by partition value so each
-    partition is written as one file; meant for aggregated tables whose
-    partitions are small, never for raw facts.
+    With `cluster`, rows are first gathered by partition value, so that a
+    small partition is written as one file; a large one is split among tasks.
     """
     if cluster:
-        df = df.repartition(*partition_by)
+        df = df.hint("rebalance", *partition_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -89,7 +90,11 @@ def restrict_to_partitions(
     keys = touched.select(*partition_by).distinct()
     values = keys.limit(STATIC_PRUNING_LIMIT + 1).collect()
     if len(values) > STATIC_PRUNING_LIMIT:
-        return lookup_join(rows, keys, list(partition_by), "left_semi", PARTITION_FILTER_LIMIT)
+        named = keys.toDF(*[f"_touched_{column}" for column in partition_by])
+        same = F.lit(True)
+        for column in partition_by:
+            same = same & F.col(column).eqNullSafe(F.col(f"_touched_{column}"))
+        return rows.join(F.broadcast(named) if fits_broadcast(named, PARTITION_FILTER_LIMIT) else named, same, "left_semi")
     if len(partition_by) == 1:
         column = partition_by[0]
         present = [row[0] for row in values if row[0] is not None]

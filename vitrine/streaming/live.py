@@ -68,8 +68,8 @@ def start(writer: DataStreamWriter, spark: SparkSession, partitions: int | None
 
 def watermark_delay(lateness: str = LATENESS) -> str:
     """Watermark delay for 'more than `lateness` behind': Spark drops rows at or
-    below the watermark, so the delay is one microsecond longer."""
-    return f"{lateness} 1 microsecond"
+    below the watermark, so the delay is longer by one millisecond, its smallest unit."""
+    return f"{lateness} 1 millisecond"
 
 
 def included_events(
