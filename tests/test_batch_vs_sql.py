@@ -41,6 +41,8 @@ CASES = [
     (batch.store_views_all_countries_job, ref.STORE_VIEWS_ALL_COUNTRIES_SQL),
     (batch.daily_top_referrer_hosts_job, ref.DAILY_TOP_REFERRER_HOSTS_SQL),
     (batch.daily_collection_views_job, ref.DAILY_COLLECTION_VIEWS_SQL),
+    (batch.crawler_views_job, ref.CRAWLER_VIEWS_SQL),
+    (batch.trending_products_job, ref.TRENDING_PRODUCTS_SQL),
     (batch.late_event_audit_job, ref.LATE_EVENT_AUDIT_SQL),
     (batch.redelivery_audit_job, ref.REDELIVERY_AUDIT_SQL),
     (batch.new_dimension_members_job, ref.NEW_DIMENSION_MEMBERS_SQL),

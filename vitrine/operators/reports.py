@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.url import url_host
-from vitrine.operators.filters import for_product, in_country, on_day, present
+from vitrine.operators.filters import as_date, for_product, in_country, on_day, present
 from vitrine.schema import UNKNOWN
 
 
@@ -138,3 +138,25 @@ def store_views_all_countries(events: DataFrame) -> DataFrame:
 def daily_collection_views(events: DataFrame) -> DataFrame:
     """Views per report day and event type; a missing type is its own group."""
     return count_views(events, "event_date", "collection")
+
+
+# User agents of crawlers, link previewers and uptime checks; "cubot" is a phone.
+CRAWLERS = "(?i)(?<!cu)bot|crawl|spider|preview|externalhit|uptime|monitor"
+
+
+def crawler_views(events: DataFrame) -> DataFrame:
+    """Views per report day, and how many of them no person saw."""
+    crawled = F.coalesce(F.col("user_agent").rlike(CRAWLERS), F.lit(False)).cast("bigint")
+    return events.groupBy("event_date").agg(F.count("*").alias("views"), F.sum(crawled).alias("crawler_views"))
+
+
+def trending_products(events: DataFrame, day: dt.date | str | None = None, n: int = 10) -> DataFrame:
+    """The n products whose views on a day rose most above their average of the seven days before."""
+    day = as_date(day)
+    week = events.where(F.col("event_date").between(day - dt.timedelta(days=7), day) & present("product_id"))
+    today = (F.col("event_date") == F.lit(day)).cast("bigint")
+    counts = week.groupBy("product_id").agg(F.sum(today).alias("views"), F.sum(1 - today).alias("earlier_views"))
+    risen = counts.withColumn("rise", 7 * F.col("views") - F.col("earlier_views")).where(F.col("rise") > 0)
+    top = risen.orderBy(F.desc("rise"), "product_id").limit(n)
+    order = Window.orderBy(F.desc("rise"), "product_id")
+    return top.select(F.row_number().over(order).alias("rank"), "product_id", "views", "earlier_views")

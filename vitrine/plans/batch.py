@@ -245,6 +245,18 @@ def daily_collection_views_job(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.daily_collection_views(enriched_events(spark, tables_dir))
 
 
+def crawler_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views per day from crawlers and link previewers beside all views."""
+    return reports.crawler_views(with_time(_kept(spark, tables_dir, "time_stamp", "user_agent")))
+
+
+def trending_products_job(
+    spark: SparkSession, tables_dir: str, day: dt.date | str | None = REPORT_DAY
+) -> DataFrame:
+    """The ten products whose views rose most above their average of the week before."""
+    return reports.trending_products(with_time(_kept(spark, tables_dir, "time_stamp", "product_id")), day)
+
+
 # --- feed audits -----------------------------------------------------------------
 
 

@@ -311,3 +311,21 @@ SELECT name FROM os
 UNION ALL
 (SELECT DISTINCT {OS_CASE_SQL} AS name FROM agent_strings
  EXCEPT SELECT name FROM os)"""
+
+CRAWLER_VIEWS_SQL = EVENT_PIPELINE_SQL + """
+SELECT event_date, count(*) AS views,
+       count(*) FILTER (WHERE regexp_matches(
+         replace(lower(user_agent), 'cubot', '#'),
+         'bot|crawl|spider|preview|externalhit|uptime|monitor')) AS crawler_views
+FROM enriched GROUP BY event_date"""
+
+TRENDING_PRODUCTS_SQL = EVENT_PIPELINE_SQL + """
+, counts AS (
+  SELECT product_id, count(*) FILTER (WHERE event_date = DATE '2024-07-08') AS views,
+         count(*) FILTER (WHERE event_date < DATE '2024-07-08') AS earlier_views
+  FROM enriched
+  WHERE event_date BETWEEN DATE '2024-07-01' AND DATE '2024-07-08' AND product_id <> ''
+  GROUP BY product_id)
+SELECT CAST(row_number() OVER (ORDER BY 7 * views - earlier_views DESC, product_id) AS INTEGER) AS rank,
+       product_id, views, earlier_views
+FROM counts WHERE 7 * views > earlier_views ORDER BY rank LIMIT 10"""
