@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -117,6 +118,26 @@ def test_quality_and_hosts(docs, empty):
     assert not got[9].base_failed and quality.judge_documents(empty).count() == 0
 
 
+def plain_measures(value):
+    value = value or ""
+    found = re.findall(r"[^\x20\x09-\x0D]+", value)
+    lines = [line for line in value.split("\n") if line.strip(" \t\n\x0b\x0c\r")]
+    windows = [tuple(found[i : i + 3]) for i in range(len(found) - 2)]
+    often = {window for window, n in Counter(windows).items() if n > 1}
+    covered = {i + k for i, window in enumerate(windows) if window in often for k in range(3)}
+    symbols = sum(value.count(symbol) for symbol in "#*$%&|<>")
+    return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(covered)
+
+
+def test_measures_equal_a_plain_reading(spark):
+    # Made-up lines that differ only in white space at the ends of a text are different lines.
+    made_up = [*TEXTS, "  a b\n  a b", "a b \n a b\na b ", " a b\na b", "x\n\n \nx\r\nx", "#a $$ <b> %|&*", "é𝄞\u00a0é a a a a a"]
+    rows = spark.createDataFrame([(i, t, "s") for i, t in enumerate(made_up)], "doc_id int, text string, source string")
+    got = {r[0]: tuple(r[1:]) for r in quality.measure(rows).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words").collect()}
+    assert got == {i: plain_measures(t) for i, t in enumerate(made_up)}
+
+
 def test_licence_notices(spark, empty):
     made_up = [
         "Licensed under the GNU General Public License, version 3.", "CC-BY cc by\nAll rights  reserved", None, "ccby accby",

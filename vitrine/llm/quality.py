@@ -60,13 +60,13 @@ def measure(docs: DataFrame) -> DataFrame:
 
     Words are runs of characters other than ASCII white space; a null text has none.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    trimmed = docs.select("doc_id", F.col("source").alias("host"), F.btrim(text, F.lit(WHITE_SPACE)).alias("text"))
-    split = trimmed.select(
+    texts = docs.select("doc_id", F.col("source").alias("host"), F.coalesce("text", F.lit("")).alias("text"))
+    trimmed = F.btrim("text", F.lit(WHITE_SPACE))
+    split = texts.select(
         "doc_id",
         "host",
         "text",
-        F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(F.split("text", BLANKS)).alias("words"),
+        F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, BLANKS)).alias("words"),
         F.filter(text_lines(F.col("text")), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "").alias("lines"),
     )
     counted = split.select(
