@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vitrine.sources.staging import Staging
 
 # Rows that are ranked together, about.
-BIN_ROWS = 20_000
+BIN_ROWS = 5_000
 
 
 def _ranked(rows: DataFrame, group: list[str], bin_column: str, order: list[str], name: str, staging: Staging) -> DataFrame:
