@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import uuid
 
 import pytest
 
@@ -9,7 +10,9 @@ from tests.compare import assert_same_rows, multiset
 from tests.stream_bounds import assert_within, group_bounds, included_events
 from vitrine.plans import batch
 from vitrine.plans import reference_sql as ref
+from vitrine.plans import warehouse
 from vitrine.streaming import jobs
+from vitrine.streaming.warehouse_stream import start_warehouse_load
 
 DAY = dt.date(2024, 7, 8)
 
@@ -55,6 +58,16 @@ def test_stream_to_warehouse_equals_enrich(spark, odd_dir):
     assert_same_rows(jobs.stream_to_warehouse_job(spark, odd_dir), odd_dir, ref.ENRICH_EVENTS_SQL)
 
 
+def test_a_new_stream_stores_no_event_again(spark, odd_dir):
+    run = jobs.StreamRun(spark, odd_dir, "two-streams")
+    for checkpoint in (run.checkpoint, f"{run.checkpoint}-new"):
+        run.run(lambda: start_warehouse_load(run.stream(), run.countries, run.root, checkpoint))
+    facts = warehouse.stored_facts(spark, run.root)
+    assert facts.count() == facts.select("id").distinct().count()
+    streams = {r.load.rpartition("-")[0] for r in facts.select("load").distinct().collect()}
+    assert len(streams) == 1 and uuid.UUID(streams.pop())
+
+
 def test_stream_restart_equals_enrich(spark, odd_dir):
     assert_same_rows(jobs.stream_restart_job(spark, odd_dir), odd_dir, ref.ENRICH_EVENTS_SQL)
 

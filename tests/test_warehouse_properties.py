@@ -41,6 +41,40 @@ def test_loading_twice_changes_nothing(spark, tables_root):
     assert "ip" not in facts.columns and "email_address" not in facts.columns
 
 
+def _made_up_records(spark, events):
+    """Topic records of made-up events: id and epoch seconds, arriving in the order given."""
+    payloads = [
+        (f'{{"id": "{id}", "time_stamp": {at}, "product_id": "1", "option": [{{"option_id": "7"}}]}}', offset)
+        for offset, (id, at) in enumerate(events)
+    ]
+    return spark.createDataFrame(payloads, "text string, offset long").select(
+        F.lit(None).cast("binary").alias("key"), F.col("text").cast("binary").alias("value"),
+        F.lit("product_view").alias("topic"), F.lit(0).alias("partition"), "offset",
+        F.timestamp_seconds(F.col("offset") + 1720000000).alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+
+
+def test_named_loads_store_an_id_once_and_rewrite_no_other_load(spark, tables_root):
+    root = _root(spark, "append")
+    countries = domain_countries(spark, os.path.join(tables_root, "odd"))
+    day = 86400
+    first = _made_up_records(spark, [("a", 1720000000), ("b", 1720000000)])
+    again = _made_up_records(spark, [("a", 1720000000 + day), ("b", 1720000000), ("c", 1720000000)])
+    warehouse.load_records(first, countries, root, load="q-0")
+    files = set(warehouse.stored_facts(spark, root).inputFiles())
+    warehouse.load_records(again, countries, root, load="q-1")
+    assert files < set(warehouse.stored_facts(spark, root).inputFiles())
+    tables = ["fact_view", "fact_view_option", "hourly_product"]
+    stored = _snapshot(spark, root, tables)
+    loads = {r.id: r.load for r in warehouse.stored_facts(spark, root).collect()}
+    assert loads == {"a": "q-0", "b": "q-0", "c": "q-1"} and warehouse.stored_facts(spark, root).count() == 3
+    for records, load in ((again, "q-1"), (first, "q-0")):
+        warehouse.load_records(records, countries, root, load=load)
+        assert _snapshot(spark, root, tables) == stored
+    warehouse.load_records(again, countries, root)
+    assert warehouse.stored_facts(spark, root).count() == 3
+
+
 def test_every_fact_key_resolves_to_one_member(spark, tables_root):
     tables_dir = os.path.join(tables_root, "sf0.01")
     root = _root(spark, "keys")

@@ -2,8 +2,8 @@
 
 Tables under one root folder:
 
-- fact_view: one row per event id, partitioned by event_date, with one
-  hashed key per dimension.
+- fact_view: one row per event id, partitioned by event_date and the load
+  that stored it, with one hashed key per dimension.
 - browser, os, country, referrer: <name>_key = xxhash64(name) and a unique,
   non-NULL name. Hashed keys let facts be written without a lookup.
 - fact_view_option: one row per (id, pos) product option.
@@ -12,7 +12,7 @@ Tables under one root folder:
   hourly_country: view counts per report date and hour, recomputed for every
   date a load touches.
 
-Dimensions are written before facts, facts are upserted by id and every
+Dimensions are written before facts, an event id is stored once and every
 load can be replayed without changing any table.
 """
 
@@ -50,6 +50,10 @@ FACT_COLUMNS = (
 # The kept record's arrival, so a later delivery never replaces an earlier one.
 FACT_ORDER = ("arrival", "partition", "offset")
 
+# Partitions of facts and options, and the `load` of rows merged by a backfill.
+FACT_PARTITIONS = ("event_date", "load")
+MERGED = "merged"
+
 # Payload fields a warehouse load reads.
 LOAD_FIELDS = (
     "id",
@@ -112,7 +116,9 @@ def sync_dimension(names: DataFrame, root: str, table: str, key: str | None = No
     fresh = fresh.where(F.col("name").isNotNull())
     if key is not None:
         fresh = fresh.withColumn(key, dimension_key(F.col("name")))
-    store.append(store.materialize(fresh), root, table)
+    fresh = store.materialize(fresh)
+    if stored is None or not fresh.isEmpty():
+        store.append(fresh, root, table)
 
 
 def load_dimensions(events: DataFrame, root: str) -> None:
@@ -120,22 +126,43 @@ def load_dimensions(events: DataFrame, root: str) -> None:
         sync_dimension(names, root, table, key=f"{table}_key")
 
 
-def load_facts(events: DataFrame, root: str, scoped: bool = True) -> None:
-    """Upsert facts by id; the earliest delivery wins.
+def unstored_events(events: DataFrame, root: str, load: str) -> DataFrame:
+    """Events whose id no other load has stored yet, under whatever date.
 
-    Scoped loads (micro-batches) rewrite only the dates the events touch;
-    unscoped loads (backfills, which touch every date anyway) merge the whole
-    table, which stays exact even if an id turns up under another date.
+    Of the stored facts only the ids are read, and only those that arrive
+    again take part in the final join.
     """
-    store.upsert(star_facts(events), root, "fact_view", ["id"], FACT_ORDER, ["event_date"], scoped)
+    stored = store.read_stored(events.sparkSession, root, "fact_view")
+    if stored is None:
+        return events
+    others = stored.where(F.col("load") != load).select("id")
+    seen = lookup_join(others, events.select("id"), "id", "left_semi")
+    return events.join(seen, "id", "left_anti")
+
+
+def _store_by_id(rows: DataFrame, root: str, table: str, keys: list[str], load: str | None) -> None:
+    if load is None:
+        merged = rows.withColumn("load", F.lit(MERGED))
+        store.upsert(merged, root, table, keys, FACT_ORDER, FACT_PARTITIONS, scoped=False)
+    else:
+        named = rows.withColumn("load", F.lit(load))
+        store.replace_partitions(named, root, table, FACT_PARTITIONS, cluster=True)
 
 
-def load_options(events: DataFrame, root: str, scoped: bool = True) -> None:
-    """Upsert the kept events' options by (id, pos), partitioned like the facts."""
+def load_facts(events: DataFrame, root: str, load: str | None = None) -> None:
+    """Store facts: appended under the name of their load, or merged by id without one.
+
+    A named load adds files and replaces only what it wrote itself before;
+    its events must be new (`unstored_events`). A merge rewrites the table,
+    and the earliest delivery of an id wins.
+    """
+    _store_by_id(star_facts(events), root, "fact_view", ["id"], load)
+
+
+def load_options(events: DataFrame, root: str, load: str | None = None) -> None:
+    """Store the events' options, one row per (id, pos), the way their facts are stored."""
     options = event_options(events, "id", "event_date", *FACT_ORDER)
-    store.upsert(
-        options, root, "fact_view_option", ["id", "pos"], FACT_ORDER, ["event_date"], scoped
-    )
+    _store_by_id(options, root, "fact_view_option", ["id", "pos"], load)
 
 
 def load_rejects(rejected: DataFrame, root: str) -> None:
@@ -207,28 +234,33 @@ def refresh_hourly(spark: SparkSession, root: str, touched: DataFrame) -> None:
         store.replace_partitions(counts, root, name, ["event_date"], cluster=True)
 
 
-def load_events(events: DataFrame, root: str, hourly: bool = True, scoped: bool = True) -> None:
+def load_events(events: DataFrame, root: str, hourly: bool = True, load: str | None = None) -> None:
     """Load enriched events: dimensions first, then facts, options and hourly counts."""
     spark = events.sparkSession
     events = store.materialize(events)
+    if load is not None:
+        events = store.materialize(unstored_events(events, root, load))
+        if events.isEmpty():
+            return
     load_dimensions(events, root)
-    load_facts(events, root, scoped)
-    load_options(events, root, scoped)
+    load_facts(events, root, load)
+    load_options(events, root, load)
     if hourly:
         refresh_hourly(spark, root, events)
 
 
 def load_records(
-    records: DataFrame, countries: DataFrame, root: str, hourly: bool = True, scoped: bool = True
+    records: DataFrame, countries: DataFrame, root: str, hourly: bool = True, load: str | None = None
 ) -> None:
     """Validate, deduplicate, enrich and load topic records; rejects go to their table.
 
-    Micro-batches load `scoped` to the dates they touch; a backfill passes
-    scoped=False to merge the whole fact table.
+    A micro-batch gives the name of its `load`, appends the events that are not
+    stored yet and changes nothing when it is replayed. A backfill gives none
+    and merges the whole fact table.
     """
     load_rejects(rejected_positions(records), root)
     kept = kept_events(valid_records(records, LOAD_FIELDS), LOAD_FIELDS)
-    load_events(enrich(kept, countries), root, hourly, scoped)
+    load_events(enrich(kept, countries), root, hourly, load)
 
 
 def fact_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -28,11 +28,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_stored(spark: SparkSession, root: str, name: str, schema: StructType | str | None = None) -> DataFrame | None:
-    """The stored table, or None (or an empty frame with `schema`) when absent."""
+    """The stored table, or None (or an empty frame with `schema`) when absent or without any file."""
     try:
         return spark.read.parquet(table_path(root, name))
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         if schema is None:
             return None

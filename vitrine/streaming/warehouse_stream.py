@@ -1,10 +1,11 @@
 """Load the warehouse continuously from the topic stream.
 
 Each micro-batch is a bounded DataFrame, so it goes through the same batch
-load as a backfill: rejects to their table, dimensions before facts, facts
-and options upserted by id. The upserts make a replayed micro-batch change
-nothing, and the checkpoint makes a restart resume where the last committed
-batch ended. No lateness cut applies: late events are loaded too.
+load as a backfill: rejects to their table, dimensions before facts. Events
+that are not stored yet are appended under the name of their micro-batch, so
+no stored fact is rewritten and a replayed micro-batch replaces only its own
+files. The checkpoint makes a restart resume where the last committed batch
+ended. No lateness cut applies: late events are loaded too.
 """
 
 from pyspark.sql import DataFrame
@@ -29,7 +30,9 @@ def start_warehouse_load(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = store.materialize(batch)
         if not batch.isEmpty():
-            warehouse.load_records(batch, countries, root, hourly)
+            # The query's id lives in its checkpoint: a restart keeps it, a new stream has another.
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            warehouse.load_records(batch, countries, root, hourly, load=f"{query_id}-{batch_id}")
 
     writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if trigger:
