@@ -44,6 +44,15 @@ def group_bounds(events: list[dict], key, keep=lambda e: True) -> dict:
     return {k: (exact[k] - late[k], exact[k]) for k in exact}
 
 
+def assert_ranking(result: dict, bounds: dict, n: int) -> None:
+    """At most n groups within their bounds, and no group left out that must outrank one of them."""
+    assert_within(result, bounds, complete=False)
+    assert 0 < len(result) <= n
+    least = min(result.values()) if len(result) == n else 0
+    for k, (lo, _) in bounds.items():
+        assert k in result or lo <= least, f"group {k!r} with {lo} on-time events is missing"
+
+
 def assert_within(result: dict, bounds: dict, complete: bool = True) -> None:
     """Every reported count lies within its bounds; with `complete`, every group
     that must appear does."""

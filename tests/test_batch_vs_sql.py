@@ -45,6 +45,11 @@ CASES = [
     (batch.trending_products_job, ref.TRENDING_PRODUCTS_SQL),
     (batch.late_event_audit_job, ref.LATE_EVENT_AUDIT_SQL),
     (batch.redelivery_audit_job, ref.REDELIVERY_AUDIT_SQL),
+    (batch.landed_events_audit_job, ref.LANDED_EVENTS_AUDIT_SQL),
+    (batch.visitor_sessions_job, ref.VISITOR_SESSIONS_SQL),
+    (batch.visitor_funnel_job, ref.VISITOR_FUNNEL_SQL),
+    (batch.checkout_sources_job, ref.CHECKOUT_SOURCES_SQL),
+    (batch.product_option_choices_job, ref.PRODUCT_OPTION_CHOICES_SQL),
     (batch.new_dimension_members_job, ref.NEW_DIMENSION_MEMBERS_SQL),
 ]
 

@@ -7,7 +7,7 @@ import uuid
 import pytest
 
 from tests.compare import assert_same_rows, multiset
-from tests.stream_bounds import assert_within, group_bounds, included_events
+from tests.stream_bounds import assert_ranking, assert_within, group_bounds, included_events
 from vitrine.plans import batch
 from vitrine.plans import reference_sql as ref
 from vitrine.plans import warehouse
@@ -86,26 +86,23 @@ def _rows(df, *cols):
 
 def test_stream_top_products_within_bounds(spark, sample_dir, events):
     got = _rows(jobs.stream_top_products_job(spark, sample_dir, DAY), "product_id", "views")
-    assert 0 < len(got) <= 10
     bounds = group_bounds(events, lambda e: (e["product_id"],),
                           lambda e: e["event_date"] == DAY and e["product_id"])
-    assert_within(got, bounds, complete=False)
+    assert_ranking(got, bounds, 10)
 
 
 def test_stream_top_countries_within_bounds(spark, sample_dir, events):
     got = _rows(jobs.stream_top_countries_job(spark, sample_dir, DAY), "country", "views")
-    assert 0 < len(got) <= 10
     bounds = group_bounds(events, lambda e: (e["country"],),
                           lambda e: e["event_date"] == DAY and e["country"] != "Unknown")
-    assert_within(got, bounds, complete=False)
+    assert_ranking(got, bounds, 10)
 
 
 def test_stream_top_referrers_within_bounds(spark, sample_dir, events):
     got = _rows(jobs.stream_top_referrers_job(spark, sample_dir, DAY), "referrer_url", "views")
-    assert 0 < len(got) <= 5
     bounds = group_bounds(events, lambda e: (e["referrer_url"],),
                           lambda e: e["event_date"] == DAY and e["referrer_url"])
-    assert_within(got, bounds, complete=False)
+    assert_ranking(got, bounds, 5)
 
 
 def test_stream_store_views_within_bounds(spark, sample_dir, events):

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.schema import EVENT_FIELDS
+
 # An event arriving more than this many seconds after its stamp may miss live counts.
 LATE_AFTER_SECONDS = 7200
 
@@ -39,3 +41,24 @@ def redelivery_audit(events_with_deliveries: DataFrame) -> DataFrame:
 def rejected_by_reason(rejected: DataFrame) -> DataFrame:
     """Number of rejected record positions per reason."""
     return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
+
+
+def _content(events: DataFrame) -> F.Column:
+    """All event fields as one comparable value; the order of an option's keys is ignored."""
+    option = F.transform("option", lambda entry: F.array_sort(F.map_entries(entry)))
+    return F.struct(*[option.alias(f) if f == "option" else events[f] for f in EVENT_FIELDS])
+
+
+def landed_events_audit(events: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per report day: events, those the stored table lacks, and those it only holds with other content."""
+    stored = landed.select("id", _content(landed).alias("stored"))
+    compared = events.select("id", "event_date", _content(events).alias("content")).join(stored, "id", "left")
+    per_event = compared.groupBy("id", "event_date").agg(
+        F.count("stored").alias("copies"),
+        F.count(F.when(F.col("content") == F.col("stored"), 1)).alias("equal_copies"),
+    )
+    return per_event.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(F.when(F.col("copies") == 0, 1)).alias("missing"),
+        F.count(F.when((F.col("copies") > 0) & (F.col("equal_copies") == 0), 1)).alias("changed"),
+    )

@@ -42,18 +42,22 @@ def kept_events(valid: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataF
     return kept.select("id", "kept.*")
 
 
-def deliveries(valid: DataFrame) -> DataFrame:
-    """One row per id: the kept record's position and arrival, and its delivery count.
+def deliveries(valid: DataFrame, *fields: str) -> DataFrame:
+    """One row per id: the kept record's position and arrival, its delivery count and `fields`.
 
     Deliveries count distinct topic positions, so exact copies of a record
     count once. Positions are made distinct first on narrow columns, then
     grouped by id.
     """
     positions = valid.select(
-        F.col("event").getField("id").alias("id"), "topic", "partition", "offset", "timestamp"
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+        *[F.col("event").getField(f).alias(f) for f in ("id", *fields)],
     ).distinct()
     per_id = positions.groupBy("id").agg(
-        F.min(_arrival_key()).alias("first"),
+        F.min(F.struct(*ARRIVAL_ORDER, *fields)).alias("first"),
         F.count(F.lit(1)).alias("deliveries"),
     )
     return per_id.select(
@@ -62,4 +66,5 @@ def deliveries(valid: DataFrame) -> DataFrame:
         F.col("first.offset").alias("offset"),
         F.col("first.timestamp").alias("arrival"),
         "deliveries",
+        *[F.col("first").getField(f).alias(f) for f in fields],
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.url import url_host
 from vitrine.operators.filters import as_date, for_product, in_country, on_day, present
 from vitrine.schema import UNKNOWN
+from vitrine.sources.store import materialize
 
 
 def count_views(events: DataFrame, *keys: str) -> DataFrame:
@@ -47,6 +48,23 @@ def ranked(counts: DataFrame, partition: Sequence[str], key: str, n: int | None
     return out
 
 
+def ranked_in_ranges(counts: DataFrame, partition: Sequence[str], key: str) -> DataFrame:
+    """Like `ranked` without n, for partitions too large for one task.
+
+    The groups are sorted into ranges over all tasks and stored; each range is
+    ranked on its own and shifted by the number of groups in the ranges before.
+    """
+    order = [F.desc("views"), F.asc(key)]
+    ranges = counts.repartitionByRange(*[F.asc(c) for c in partition], *order)
+    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(*partition).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy(*partition, "_range").agg(F.count(F.lit(1)).alias("_size"))
+    shifts = sizes.withColumn("_shift", F.coalesce(F.sum("_size").over(earlier), F.lit(0))).drop("_size")
+    within = Window.partitionBy(*partition, "_range").orderBy(*order)
+    placed = ranges.join(shifts, [*partition, "_range"])
+    return placed.withColumn("rank", F.row_number().over(within) + F.col("_shift")).drop("_range", "_shift")
+
+
 def ranked_key_filter(key: str) -> F.Column:
     """Which values of a ranking key are reportable."""
     if key == "country":
@@ -130,7 +148,7 @@ def store_views_all_countries(events: DataFrame) -> DataFrame:
     counted = count_views(
         events.where(ranked_key_filter("country") & present("store_id")), "country", "store_id"
     )
-    return ranked(counted, ["country"], "store_id").select(
+    return ranked_in_ranges(counted, ["country"], "store_id").select(
         "country", "store_id", F.col("rank").cast("int").alias("rank"), "views"
     )
 

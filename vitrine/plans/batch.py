@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.timefns import DEFAULT_UTC_OFFSET
-from vitrine.operators import audits, reports
+from vitrine.operators import audits, reports, visitors
 from vitrine.operators.decode import (
     decode_events,
     distinct_positions,
@@ -38,8 +38,8 @@ from vitrine.plans.events import (
     enriched_columns,
     enriched_events,
     topic_records,
-    with_deliveries,
 )
+from vitrine.sources.store import materialize
 from vitrine.sources.tables import read_table
 
 # Report parameters used when a job is run with only a session and a folder.
@@ -54,6 +54,17 @@ def _kept(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
     return kept_events(valid_records(topic_records(spark, tables_dir), wanted), wanted)
 
 
+def _timed(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    """Events with their time and only the payload fields a report reads."""
+    return with_time(_kept(spark, tables_dir, "time_stamp", *fields))
+
+
+def _placed(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    """Events with time and country and only the payload fields a report reads."""
+    events = _timed(spark, tables_dir, "current_url", *fields)
+    return with_country(events, domain_countries(spark, tables_dir))
+
+
 # --- decoding and validation -------------------------------------------------
 
 
@@ -142,24 +153,24 @@ def view_filter_job(
     spark: SparkSession, tables_dir: str, collections: Sequence[str] | None = VIEW_COLLECTIONS
 ) -> DataFrame:
     """Events whose type counts as a view."""
-    return views(enriched_events(spark, tables_dir), collections).select("id", "collection")
+    return views(_kept(spark, tables_dir, "collection"), collections).select("id", "collection")
 
 
 def events_on_day_job(spark: SparkSession, tables_dir: str, day: dt.date | str = REPORT_DAY) -> DataFrame:
     """Events of one report day."""
-    return on_day(enriched_events(spark, tables_dir), day).select("id", "event_ts", "event_hour")
+    return on_day(_timed(spark, tables_dir), day).select("id", "event_ts", "event_hour")
 
 
 def events_in_country_job(spark: SparkSession, tables_dir: str, country: str = REPORT_COUNTRY) -> DataFrame:
     """Events of one country."""
-    return in_country(enriched_events(spark, tables_dir), country).select("id", "store_id")
+    return in_country(_placed(spark, tables_dir, "store_id"), country).select("id", "store_id")
 
 
 def events_for_product_job(
     spark: SparkSession, tables_dir: str, product_id: str = REPORT_PRODUCT
 ) -> DataFrame:
     """Events of one product."""
-    return for_product(enriched_events(spark, tables_dir), product_id).select(
+    return for_product(_timed(spark, tables_dir, "product_id"), product_id).select(
         "id", "event_date", "event_hour"
     )
 
@@ -169,22 +180,22 @@ def events_for_product_job(
 
 def top_products_job(spark: SparkSession, tables_dir: str, day: dt.date | str = REPORT_DAY) -> DataFrame:
     """The ten most viewed products of the report day."""
-    return reports.top_products(enriched_events(spark, tables_dir), day)
+    return reports.top_products(_timed(spark, tables_dir, "product_id"), day)
 
 
 def top_countries_job(spark: SparkSession, tables_dir: str, day: dt.date | str = REPORT_DAY) -> DataFrame:
     """The ten countries with the most views in the report day."""
-    return reports.top_countries(enriched_events(spark, tables_dir), day)
+    return reports.top_countries(_placed(spark, tables_dir), day)
 
 
 def top_referrers_job(spark: SparkSession, tables_dir: str, day: dt.date | str = REPORT_DAY) -> DataFrame:
     """The five referrer URLs with the most views in the report day."""
-    return reports.top_referrers(enriched_events(spark, tables_dir), day)
+    return reports.top_referrers(_timed(spark, tables_dir, "referrer_url"), day)
 
 
 def store_views_job(spark: SparkSession, tables_dir: str, country: str = REPORT_COUNTRY) -> DataFrame:
     """One country's stores by views, over all days."""
-    return reports.store_views(enriched_events(spark, tables_dir), country)
+    return reports.store_views(_placed(spark, tables_dir, "store_id"), country)
 
 
 def product_hourly_views_job(
@@ -194,22 +205,23 @@ def product_hourly_views_job(
     day: dt.date | str = REPORT_DAY,
 ) -> DataFrame:
     """One product's views in each hour of the report day."""
-    return reports.product_hourly_views(enriched_events(spark, tables_dir), product_id, day)
+    return reports.product_hourly_views(_timed(spark, tables_dir, "product_id"), product_id, day)
 
 
 def browser_os_hourly_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly views per browser and OS pair, all days."""
-    return reports.client_hourly_views(enriched_events(spark, tables_dir), ("browser", "os"))
+    events = _timed(spark, tables_dir, "user_agent")
+    return reports.client_hourly_views(with_os(with_browser(events)), ("browser", "os"))
 
 
 def browser_hourly_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly views per browser family, all days."""
-    return reports.client_hourly_views(enriched_events(spark, tables_dir), ("browser",))
+    return reports.client_hourly_views(with_browser(_timed(spark, tables_dir, "user_agent")), ("browser",))
 
 
 def os_hourly_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly views per OS family, all days."""
-    return reports.client_hourly_views(enriched_events(spark, tables_dir), ("os",))
+    return reports.client_hourly_views(with_os(_timed(spark, tables_dir, "user_agent")), ("os",))
 
 
 # --- backfills and breakdowns ------------------------------------------------------
@@ -217,44 +229,44 @@ def os_hourly_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_top_products_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top-ten product ranking of every day."""
-    return reports.daily_top(enriched_events(spark, tables_dir), "product_id", 10)
+    return reports.daily_top(_timed(spark, tables_dir, "product_id"), "product_id", 10)
 
 
 def daily_top_countries_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top-ten country ranking of every day."""
-    return reports.daily_top(enriched_events(spark, tables_dir), "country", 10)
+    return reports.daily_top(_placed(spark, tables_dir), "country", 10)
 
 
 def daily_top_referrers_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top-five referrer ranking of every day."""
-    return reports.daily_top(enriched_events(spark, tables_dir), "referrer_url", 5)
+    return reports.daily_top(_timed(spark, tables_dir, "referrer_url"), "referrer_url", 5)
 
 
 def daily_top_referrer_hosts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top-five referrer hosts of every day."""
-    return reports.daily_top_referrer_hosts(enriched_events(spark, tables_dir))
+    return reports.daily_top_referrer_hosts(_timed(spark, tables_dir, "referrer_url"))
 
 
 def store_views_all_countries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every country's stores ranked by views."""
-    return reports.store_views_all_countries(enriched_events(spark, tables_dir))
+    return reports.store_views_all_countries(_placed(spark, tables_dir, "store_id"))
 
 
 def daily_collection_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Views per day and event type."""
-    return reports.daily_collection_views(enriched_events(spark, tables_dir))
+    return reports.daily_collection_views(_timed(spark, tables_dir, "collection"))
 
 
 def crawler_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Views per day from crawlers and link previewers beside all views."""
-    return reports.crawler_views(with_time(_kept(spark, tables_dir, "time_stamp", "user_agent")))
+    return reports.crawler_views(_timed(spark, tables_dir, "user_agent"))
 
 
 def trending_products_job(
     spark: SparkSession, tables_dir: str, day: dt.date | str | None = REPORT_DAY
 ) -> DataFrame:
     """The ten products whose views rose most above their average of the week before."""
-    return reports.trending_products(with_time(_kept(spark, tables_dir, "time_stamp", "product_id")), day)
+    return reports.trending_products(_timed(spark, tables_dir, "product_id"), day)
 
 
 # --- feed audits -----------------------------------------------------------------
@@ -262,14 +274,45 @@ def trending_products_job(
 
 def late_event_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, how many events arrived over two hours late, and the largest delay."""
-    return audits.late_event_audit(enriched_events(spark, tables_dir))
+    return audits.late_event_audit(_timed(spark, tables_dir))
 
 
 def redelivery_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, how many events the topic delivered more than once."""
-    records = topic_records(spark, tables_dir)
-    events = enriched_events(spark, tables_dir)
-    return audits.redelivery_audit(with_deliveries(events, records))
+    valid = valid_records(topic_records(spark, tables_dir), ("id", "time_stamp"))
+    return audits.redelivery_audit(with_time(deliveries(valid, "time_stamp")))
+
+
+def landed_events_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how many events the stored event table lacks or holds differently."""
+    events = with_time(kept_events(valid_records(topic_records(spark, tables_dir))))
+    return audits.landed_events_audit(events, read_table(spark, tables_dir, "landed_events"))
+
+
+# --- visitors --------------------------------------------------------------------
+
+
+def visitor_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's visits with their length, extent and entry point."""
+    return visitors.visitor_sessions(_placed(spark, tables_dir, "device_id", "referrer_url", "product_id"))
+
+
+def visitor_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per first day and country, how many visitors got to the cart and to checkout."""
+    events = _placed(spark, tables_dir, "device_id", "collection")
+    steps = events.select("id", "event_ts", "event_date", "device_id", "country", "collection")
+    return visitors.visitor_funnel(materialize(steps))
+
+
+def checkout_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The outside sites that brought visitors, with the checkouts they led to."""
+    fields = ("device_id", "collection", "current_url", "referrer_url")
+    return visitors.checkout_sources(_timed(spark, tables_dir, *fields))
+
+
+def product_option_choices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which option values visitors choose for each product."""
+    return visitors.product_option_choices(_kept(spark, tables_dir, "collection", "product_id", "option"))
 
 
 # --- dimensions ------------------------------------------------------------------
@@ -277,5 +320,5 @@ def redelivery_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_dimension_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Browser families seen in the events that the stored browser dimension lacks."""
-    incoming = enriched_events(spark, tables_dir).select(F.col("browser").alias("name"))
+    incoming = with_browser(_kept(spark, tables_dir, "user_agent")).select(F.col("browser").alias("name"))
     return new_members(incoming, read_table(spark, tables_dir, "browser"))

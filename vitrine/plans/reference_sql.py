@@ -329,3 +329,67 @@ TRENDING_PRODUCTS_SQL = EVENT_PIPELINE_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY 7 * views - earlier_views DESC, product_id) AS INTEGER) AS rank,
        product_id, views, earlier_views
 FROM counts WHERE 7 * views > earlier_views ORDER BY rank LIMIT 10"""
+
+VISITOR_SESSIONS_SQL = EVENT_PIPELINE_SQL + """
+, marked AS (
+  SELECT *, CASE WHEN time_stamp - lag(time_stamp) OVER (PARTITION BY device_id ORDER BY time_stamp, id) <= 1800
+                 THEN 0 ELSE 1 END AS starts
+  FROM enriched WHERE device_id <> '')
+, numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY device_id ORDER BY time_stamp, id) AS visit FROM marked)
+SELECT device_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS events,
+       count(DISTINCT nullif(product_id, '')) AS products,
+       first(current_url ORDER BY time_stamp, id) AS entry_url,
+       first(referrer_url ORDER BY time_stamp, id) AS entry_referrer,
+       first(country ORDER BY time_stamp, id) AS country
+FROM numbered GROUP BY device_id, visit"""
+
+VISITOR_FUNNEL_SQL = EVENT_PIPELINE_SQL + """
+, paths AS (
+  SELECT device_id, country, first(event_date ORDER BY time_stamp, id) AS first_date,
+         string_agg(CASE collection WHEN 'view_product_detail' THEN 'v' WHEN 'add_to_cart_action' THEN 'c'
+                                    WHEN 'checkout' THEN 'p' ELSE '-' END, '' ORDER BY time_stamp, id) AS path
+  FROM enriched WHERE device_id <> '' GROUP BY device_id, country)
+SELECT first_date, country, count(*) AS visitors, count(*) FILTER (WHERE path LIKE '%v%') AS viewed,
+       count(*) FILTER (WHERE path LIKE '%v%c%') AS carted,
+       count(*) FILTER (WHERE path LIKE '%v%c%p%') AS checked_out
+FROM paths GROUP BY first_date, country"""
+
+CHECKOUT_SOURCES_SQL = EVENT_PIPELINE_SQL + f"""
+, steps AS (
+  SELECT id, device_id, time_stamp, collection, CASE WHEN referrer IS DISTINCT FROM host THEN referrer END AS source
+  FROM (SELECT *, nullif(regexp_extract(lower(referrer_url), '{HOST_PATTERN}', 1), '') AS referrer FROM enriched))
+, credited AS (
+  SELECT c.id, coalesce(arg_max(a.source, (a.time_stamp, a.id)), 'Unknown') AS source
+  FROM steps c LEFT JOIN steps a
+    ON a.device_id = c.device_id AND a.device_id <> '' AND a.source IS NOT NULL
+   AND (a.time_stamp < c.time_stamp OR (a.time_stamp = c.time_stamp AND a.id <= c.id))
+  WHERE c.collection = 'checkout' GROUP BY c.id)
+SELECT source, CAST(sum(arrival) AS BIGINT) AS arrivals, CAST(sum(checkout) AS BIGINT) AS checkouts
+FROM (SELECT source, 1 AS arrival, 0 AS checkout FROM steps WHERE source IS NOT NULL
+      UNION ALL SELECT source, 0, 1 FROM credited)
+GROUP BY source"""
+
+PRODUCT_OPTION_CHOICES_SQL = EVENT_PIPELINE_SQL + """
+, chosen AS (
+  SELECT DISTINCT id, product_id, opt['option_label'] AS option_label, opt['value_label'] AS value_label
+  FROM (SELECT id, product_id, unnest(option) AS opt FROM kept
+        WHERE collection IN ('select_product_option', 'select_product_option_quality')))
+SELECT product_id, option_label, value_label, count(*) AS choices,
+       count(*) / sum(count(*)) OVER (PARTITION BY product_id, option_label) AS share
+FROM chosen WHERE product_id <> '' AND option_label <> '' AND value_label <> ''
+GROUP BY product_id, option_label, value_label"""
+
+_CONTENT_SQL = ", ".join(
+    "list_transform(option, lambda entry: list_sort(map_entries(entry)))" if f == "option" else f'"{f}"'
+    for f in EVENT_FIELDS
+)
+
+LANDED_EVENTS_AUDIT_SQL = EVENT_PIPELINE_SQL + f"""
+, topic AS (SELECT id, event_date, ROW({_CONTENT_SQL}) AS content FROM enriched)
+, stored AS (SELECT id, ROW({_CONTENT_SQL}) AS content FROM landed_events)
+SELECT event_date, count(*) AS events,
+       count(*) FILTER (WHERE id NOT IN (SELECT id FROM stored)) AS missing,
+       count(*) FILTER (WHERE id IN (SELECT id FROM stored)
+                          AND (id, content) NOT IN (SELECT (id, content) FROM stored)) AS changed
+FROM topic GROUP BY event_date"""

@@ -16,6 +16,8 @@ Dimensions are written before facts, an event id is stored once and every
 load can be replayed without changing any table.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +69,9 @@ LOAD_FIELDS = (
     "option",
 )
 
+# Dimensions whose names a fact does not hold itself.
+NAMED_BY_KEY = ("browser", "os", "country")
+
 # Largest dimension, in rows, that is broadcast when facts are joined back.
 DIMENSION_BROADCAST_ROWS = 1_000_000
 
@@ -184,14 +189,14 @@ def stored_facts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(store.table_path(root, "fact_view"))
 
 
-def denormalize(spark: SparkSession, root: str) -> DataFrame:
-    """Stored facts joined to their four stored dimensions, one row per fact.
+def denormalize(spark: SparkSession, root: str, tables: Sequence[str] = tuple(DIMENSIONS)) -> DataFrame:
+    """Stored facts joined to the named dimensions, all four by default; one row per fact.
 
     Small dimensions are broadcast after a row-count check; a dimension
     that outgrows the limit (referrer URLs can) falls back to a shuffle join.
     """
     rows = stored_facts(spark, root)
-    for table in DIMENSIONS:
+    for table in tables:
         dim = spark.read.parquet(store.table_path(root, table)).select(
             F.col(f"{table}_key"), F.col("name").alias(table)
         )
@@ -207,7 +212,7 @@ def refresh_hourly(spark: SparkSession, root: str, touched: DataFrame) -> None:
     of those dates are joined to their dimensions once and written out, and
     the four tables are counted from that copy.
     """
-    facts = store.restrict_to_partitions(denormalize(spark, root), touched, ["event_date"])
+    facts = store.restrict_to_partitions(denormalize(spark, root, NAMED_BY_KEY), touched, ["event_date"])
     scoped = store.materialize(
         facts.select(
             "event_date", "event_hour", "product_id", "store_id", "referrer_url",
@@ -265,7 +270,7 @@ def load_records(
 
 def fact_rows(spark: SparkSession, root: str) -> DataFrame:
     """The stored facts with their dimension names, in the enriched-event columns."""
-    return denormalize(spark, root).select(*ENRICHED_COLUMNS)
+    return denormalize(spark, root, NAMED_BY_KEY).select(*ENRICHED_COLUMNS)
 
 
 def top_products_from_star(spark: SparkSession, root: str, day) -> DataFrame:

@@ -7,7 +7,7 @@ checkpoint folder and returns a DataFrame over what was stored.
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import reports
@@ -177,19 +177,12 @@ def sync_os_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _long(report: str, day: dt.date, df: DataFrame, label: F.Column) -> DataFrame:
-    # Reports are bounded by their definition (at most 24 hours times the
-    # client families, or one country's stores), so one ordering task suffices.
-    order = [F.desc("views"), F.asc("_label")]
-    return (
-        df.withColumn("_label", label)
-        .withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
-        .select(
-            F.lit(report).alias("report"),
-            F.lit(day).alias("report_date"),
-            "position",
-            F.col("_label").alias("label"),
-            "views",
-        )
+    return reports.ranked_in_ranges(df.select(label.alias("label"), "views"), [], "label").select(
+        F.lit(report).alias("report"),
+        F.lit(day).alias("report_date"),
+        F.col("rank").cast("int").alias("position"),
+        "label",
+        "views",
     )
 
 

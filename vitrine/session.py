@@ -12,6 +12,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Delete checkpointed rows once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (ids within the lateness allowance, hourly counts) kept
     # in RocksDB off the JVM heap, checkpointed as changelogs.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -26,7 +26,14 @@ from vitrine.sources import store
 from vitrine.sources.console import show_batch
 from vitrine.sources.replay import TopicReplay
 from vitrine.streaming.landing import start_valid_landing
-from vitrine.streaming.live import included_events, live_events, start, start_live_counts
+from vitrine.streaming.live import (
+    active_visitors,
+    included_events,
+    live_events,
+    start,
+    start_live_counts,
+    start_unseen_events,
+)
 from vitrine.streaming.warehouse_stream import start_reject_quarantine, start_warehouse_load
 
 # Number of arrival-ordered slices a topic dump is replayed in.
@@ -112,36 +119,28 @@ def stream_events_to_folder_job(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.read.parquet(folder).select("partition", "offset", "id", "time_stamp")
 
 
-def _passed_ids(run: StreamRun) -> str:
-    """Run the live dedupe over the replayed topic; return the folder of passed ids."""
-    folder = f"{run.root}/passed"
+def _passed_ids(run: StreamRun) -> DataFrame:
+    """Run the live dedupe over the replayed topic; return the passed ids."""
 
     def begin() -> StreamingQuery:
         ids = live_events(run.stream(), run.countries).select("id", "event_date")
-        writer = (
-            ids.writeStream.format("parquet")
-            .option("path", folder)
-            .option("checkpointLocation", run.checkpoint)
-            .outputMode("append")
-        )
-        return start(writer, run.spark, run.partitions)
+        return start_unseen_events(ids, run.root, "passed", run.checkpoint, run.partitions)
 
     run.run(begin)
-    return folder
+    return run.table("passed").select("id")
 
 
 def stream_dedupe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ids the live stream passes on, each once."""
     run = StreamRun(spark, tables_dir, "stream-dedupe")
-    return spark.read.parquet(_passed_ids(run)).select("id")
+    return _passed_ids(run)
 
 
 def stream_late_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per report day: events the live stream could count, those it counted and those
     it dropped for arriving too far behind the newest event time."""
     run = StreamRun(spark, tables_dir, "stream-late")
-    folder = _passed_ids(run)
-    passed = spark.read.parquet(folder).select("id").distinct()
+    passed = _passed_ids(run)
     candidates = included_events(topic_records(spark, tables_dir), run.countries)
     first = candidates.groupBy("id").agg(
         F.min_by("event_date", F.struct("timestamp", "partition", "offset")).alias("event_date")
@@ -154,6 +153,21 @@ def stream_late_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stream_active_visitors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors active per country in each half hour, counted every five minutes."""
+    run = StreamRun(spark, tables_dir, "stream-visitors")
+    folder = f"{run.root}/active"
+
+    def begin() -> StreamingQuery:
+        writer = active_visitors(run.stream(), run.countries).writeStream.format("parquet")
+        writer = writer.option("path", folder).option("checkpointLocation", run.checkpoint)
+        return start(writer, spark, run.partitions)
+
+    run.run(begin)
+    active = spark.read.parquet(folder)
+    return active.groupBy("window_start", "country").agg(F.count(F.lit(1)).alias("visitors"))
+
+
 def _live_report(
     spark: SparkSession,
     tables_dir: str,

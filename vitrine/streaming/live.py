@@ -18,6 +18,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from vitrine.functions.timefns import DEFAULT_UTC_OFFSET, offset_seconds, report_date, report_hour
 from vitrine.operators.decode import flatten_event, valid_records
 from vitrine.operators.enrich import enrich
+from vitrine.operators.filters import present
+from vitrine.operators.joins import lookup_join
 from vitrine.sources import store
 
 # Payload fields the live reports read.
@@ -77,9 +79,10 @@ def included_events(
     countries: DataFrame,
     utc_offset: str = DEFAULT_UTC_OFFSET,
     future_tolerance: str = FUTURE_TOLERANCE,
+    fields: Sequence[str] = LIVE_FIELDS,
 ) -> DataFrame:
     """Valid, enriched records that live counts may include (batch or stream)."""
-    parsed = valid_records(records, LIVE_FIELDS)
+    parsed = valid_records(records, fields)
     valid = flatten_event(parsed, "topic", "partition", "offset", "timestamp")
     enriched = enrich(valid, countries, utc_offset)
     limit = F.col("timestamp") + F.expr(f"INTERVAL {future_tolerance}")
@@ -125,6 +128,45 @@ def hourly_counts(events: DataFrame, *keys: str, utc_offset: str = DEFAULT_UTC_O
     )
 
 
+def active_visitors(
+    records: DataFrame, countries: DataFrame, window: str = "30 minutes", slide: str = "5 minutes"
+) -> DataFrame:
+    """Each device once per country and sliding window in which it was active.
+
+    Rows of a window are counted to get its visitors; redelivered events add none.
+    """
+    events = included_events(records, countries, fields=(*LIVE_FIELDS, "device_id"))
+    return (
+        events.where(present("device_id"))
+        .withWatermark("event_ts", watermark_delay())
+        .select(F.window("event_ts", window, slide).alias("active"), "country", "device_id")
+        .dropDuplicates(["active", "country", "device_id"])
+        .select(F.col("active.start").alias("window_start"), "country", "device_id")
+    )
+
+
+def start_unseen_events(
+    events: DataFrame, root: str, name: str, checkpoint: str, partitions: int | None = None
+) -> StreamingQuery:
+    """Start storing the events whose id no earlier micro-batch has stored.
+
+    The stream's own state forgets an id after the lateness allowance; the
+    stored ids do not, so an id delivered again much later is still left out.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = materialized_batch(batch)
+        stored = store.read_stored(batch.sparkSession, root, name)
+        if stored is not None:
+            earlier = stored.where(F.col("batch_id") != batch_id).select("id")
+            seen = lookup_join(earlier, batch.select("id"), "id", "left_semi")
+            batch = batch.join(seen, "id", "left_anti")
+        store.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), root, name, ["batch_id"])
+
+    writer = events.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return start(writer, events.sparkSession, partitions)
+
+
 def upsert_counts(batch: DataFrame, batch_id: int, root: str, name: str, keys: Sequence[str]) -> None:
     """Store a micro-batch's absolute counts; a later batch's count replaces an earlier one."""
     rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
