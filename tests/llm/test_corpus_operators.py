@@ -101,6 +101,24 @@ def test_repeated_passages(docs, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_near_copies_inside_other_text(spark):
+    # Made-up texts: a passage of 60 words in other text, one word changed at each place, also in short lines.
+    rows, changed = [(0, f"{text(50)} {PASSAGE} {text(50)}")], PASSAGE.split()
+    for i in range(60):
+        copy = [*changed[:i], "other", *changed[i + 1 :]]
+        copy = "\n".join(" ".join(copy[k : k + 9]) for k in range(0, 60, 9)) if i % 2 else " ".join(copy)
+        rows.append((i + 1, f"{text(40)} {copy} {text(70)}"))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    covered = {i: set() for i, _ in rows}
+    for row in found:
+        covered[row.doc_id] |= set(range(row.first_word, row.first_word + row.n_words))
+        assert row.removed == (row.doc_id > row.first_doc_id)
+    for i in range(60):
+        # Fewer than five words beyond the changed one are no shingle.
+        first, end = i + 1 if i < 5 else 0, i if i > 54 else 60
+        assert covered[i + 1] == set(range(40 + first, 40 + end))
+
+
 def test_benchmark_matches(spark, docs, empty):
     items = spark.createDataFrame([(1, PASSAGE.upper()), (1, PASSAGE.upper()), (2, None), (3, ""), (4, text(40))], "item_id int, text string")
     found = decontamination.benchmark_matches(docs, items).collect()

@@ -1,21 +1,26 @@
 """Passages that repeat across documents.
 
-Two kinds of pieces are compared. Paragraphs, the longer lines of a text, meet
-where a band of their MinHash signatures is equal, are compared shingle by
-shingle and form classes by connected components. A passage can also repeat in
-the middle of other text, so texts are cut by their content as well: a window
-starts where the hash of five words is the smallest around, which is at the
-same words wherever they stand. Equal windows meet by hash. Any two texts that
-share a passage of `WINDOW_WORDS + REACH - 1` words share a window.
+Paragraphs, the longer lines of a text, meet where a band of their MinHash
+signatures is equal, are compared shingle by shingle and form classes by
+connected components.
+
+A passage can also repeat in the middle of other text or be wrapped into other
+lines. Texts are therefore also searched for shared seeds: runs of words whose
+hash is the smallest around, which are the same wherever they stand. From a
+seed both texts are followed in both directions, across words that differ, and
+the longest stretches that are similar enough are the repeated passages. Two
+stretches with that similarity have 24 equal words in a row somewhere, and so
+many words always hold a seed.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
@@ -25,9 +30,19 @@ from vitrine.sources.staging import Staging
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
-# Words of a window, and of the shortest paragraph.
-WINDOW_WORDS = 26
-REACH = 25
+# Words of the shortest passage.
+PASSAGE_WORDS = 26
+
+# Words of a seed; of so many seeds in a row, the one with the smallest hash is used.
+SEED_WORDS = 14
+REACH = 11
+
+# Most words that are skipped where two copies differ.
+SKIPPED_WORDS = 32
+
+# Texts are compared in blocks of so many words, with all blocks this near to a shared seed.
+BLOCK_WORDS = 64
+MARGIN_WORDS = 96
 
 # Four bands of two hashes: of two paragraphs with similarity 0.8, 98 in 100 share a band.
 BANDS = 4
@@ -49,14 +64,20 @@ def _sliding(values: np.ndarray, width: int, smaller) -> np.ndarray:
     return values
 
 
-def window_starts(shingles: np.ndarray, n_words: int) -> np.ndarray:
-    """First words of the windows of a text, from its shingle hashes."""
-    candidates = shingles[: max(n_words - WINDOW_WORDS + 1, 0)]
-    if len(candidates) <= REACH:
-        return np.array([candidates.argmin()] if len(candidates) else [], np.int64)
-    least = _sliding(candidates, REACH, np.minimum)
-    ends = np.full(REACH - 1, least.min())
-    return np.flatnonzero(_sliding(np.concatenate([ends, least, ends]), REACH, np.maximum) == candidates)
+def seed_places(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of the seeds of a text, from its shingle hashes."""
+    n = max(len(shingles) + SHINGLE_WORDS - SEED_WORDS, 0)
+    hashes = np.zeros(n, np.uint64)
+    for offset in (0, SHINGLE_WORDS, SEED_WORDS - SHINGLE_WORDS):
+        hashes = (hashes + shingles[offset : offset + n]) * np.uint64(0xD6E8FEB86659FD93)
+        hashes ^= hashes >> np.uint64(32)
+    if n <= REACH:
+        places = np.array([hashes.argmin()] if n else [], np.int64)
+    else:
+        least = _sliding(hashes, REACH, np.minimum)
+        ends = np.full(REACH - 1, least.min())
+        places = np.flatnonzero(_sliding(np.concatenate([ends, least, ends]), REACH, np.maximum) == hashes)
+    return places, hashes[places]
 
 
 def split_words(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +92,7 @@ def text_pieces(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     words, ends = split_words(text)
     shingles = shingle_hashes(words, SHINGLE_WORDS)
     starts = np.concatenate([[0], ends[:-1]])
-    long = ends - starts >= WINDOW_WORDS
+    long = ends - starts >= PASSAGE_WORDS
     starts, sizes = starts[long], (ends - starts)[long]
     last = starts + sizes - SHINGLE_WORDS + 1
     hashes = [xxhash.xxh64_intdigest(shingles[a:b].tobytes()) for a, b in zip(starts, last)]
@@ -84,15 +105,11 @@ def text_pieces(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
             least = np.minimum.reduceat(mixed ^ mixed >> np.uint64(31), edges)[::2]
             band = number % BANDS
             bands[:, band] = (bands[:, band] + least) * np.uint64(0xC2B2AE3D27D4EB4F) + np.uint64(number)
-    windows = window_starts(shingles, len(words))
-    rows = shingles[windows[:, None] + np.arange(WINDOW_WORDS - SHINGLE_WORDS + 1)]
-    odd = np.arange(1, 2 * rows.shape[1], 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    mixed = (rows * odd).sum(axis=1, dtype=np.uint64)
-    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    seeds, seed_hashes = seed_places(shingles)
     return (
-        np.concatenate([starts, windows]),
-        np.concatenate([sizes, np.full(len(windows), WINDOW_WORDS)]),
-        np.concatenate([np.array(hashes, np.uint64), mixed]),
+        np.concatenate([starts, seeds]),
+        np.concatenate([sizes, np.full(len(seeds), SEED_WORDS)]),
+        np.concatenate([np.array(hashes, np.uint64), seed_hashes]),
         bands,
     )
 
@@ -104,7 +121,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [text_pieces(text.as_py()) for text in batch.column(1)]
         starts, sizes, hashes, bands = (np.concatenate(part) for part in zip(*found))
         ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(part[0]) for part in found])
-        # Windows have no bands; their lists are null.
+        # Seeds have no bands; their lists are null.
         lengths = np.concatenate([np.repeat([BANDS, 0], [len(part[3]), len(part[0]) - len(part[3])]) for part in found])
         offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
         lists = pa.ListArray.from_arrays(offsets, pa.array(bands.view(np.int64).ravel()), mask=pa.array(lengths == 0))
@@ -183,13 +200,205 @@ def _similar_paragraphs(texts: DataFrame, paragraphs: DataFrame, staging: Stagin
     return buckets.select("members").mapInArrow(_verify, "a bigint, b bigint")
 
 
+def _equal_words(one: np.ndarray, other: np.ndarray) -> int:
+    """How many words are equal from the start on."""
+    size, at, step = min(len(one), len(other)), 0, 64
+    while at < size:
+        end = min(at + step, size)
+        differ = one[at:end] != other[at:end]
+        if differ.any():
+            return at + int(differ.argmax())
+        at, step = end, step * 4
+    return size
+
+
+def _follow(one: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int]]:
+    """Place in each text and length of the runs of equal words, from the start on, across words that differ."""
+    runs, i, j = [], 0, 0
+    while True:
+        size = _equal_words(one[i:], other[j:])
+        if size:
+            runs.append((i, j, size))
+        i, j = i + size, j + size
+        width = SKIPPED_WORDS + SHINGLE_WORDS
+        equal = one[i : i + width, None] == other[None, j : j + width]
+        if min(equal.shape) < SHINGLE_WORDS:
+            return runs
+        rows, columns = equal.shape[0] - SHINGLE_WORDS + 1, equal.shape[1] - SHINGLE_WORDS + 1
+        again = np.logical_and.reduce([equal[k : k + rows, k : k + columns] for k in range(SHINGLE_WORDS)])
+        places = np.argwhere(again)
+        if not len(places):
+            return runs
+        di, dj = places[places.sum(axis=1).argmin()].tolist()
+        i, j = i + di, j + dj
+
+
+def similar_stretches(runs: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
+    """First word and end in each text of the longest stretches of `runs` that are similar enough.
+
+    A run of n words has n - 4 shared shingles, and words that differ spoil
+    four more in each text. The Jaccard similarity reaches its limit where the
+    shared shingles outweigh the others by limit / (1 - limit).
+    """
+    waiting = [np.array(runs, np.int64)]
+    while waiting:
+        part = waiting.pop()
+        if not len(part):
+            continue
+        ends = part[:, :2] + part[:, 2:]
+        apart = (part[1:, :2] - ends[:-1]).sum(axis=1) + 2 * (SHINGLE_WORDS - 1)
+        cost = np.concatenate([[0], np.cumsum(apart)]) * SIMILARITY / (1 - SIMILARITY)
+        shared = np.cumsum(np.maximum(part[:, 2] - SHINGLE_WORDS + 1, 0))
+        before = np.concatenate([[0], shared[:-1]]) - cost
+        best_later = np.maximum.accumulate((shared - cost)[::-1])[::-1]
+        last = np.searchsorted(-best_later, -before + 1e-6, side="right") - 1
+        sizes = ends[last, 0] - part[:, 0]
+        first = int(sizes.argmax())
+        if sizes[first] < PASSAGE_WORDS:
+            continue
+        stop = int(last[first])
+        yield int(part[first, 0]), int(ends[stop, 0]), int(part[first, 1]), int(ends[stop, 1])
+        waiting += [part[:first], part[stop + 1 :]]
+
+
+def shared_stretches(one: np.ndarray, other: np.ndarray, seeds: list[tuple[int, int]]) -> Iterator[tuple[int, int, int, int]]:
+    """The similar stretches of two texts around their shared seeds, given by their places in both."""
+    reached = {}
+    for i, j in sorted(seeds):
+        if reached.get(j - i, 0) >= i + SEED_WORDS or _equal_words(one[i:], other[j:]) < SEED_WORDS:
+            continue
+        back = _equal_words(one[:i][::-1], other[:j][::-1])
+        i, j = i - back, j - back
+        earlier = [(i - a - n, j - b - n, n) for a, b, n in _follow(one[:i][::-1], other[:j][::-1])]
+        runs = earlier[::-1] + [(i + a, j + b, n) for a, b, n in _follow(one[i:], other[j:])]
+        for a, b, n in runs:
+            reached[b - a] = max(reached.get(b - a, 0), a + n)
+        yield from similar_stretches(runs)
+
+
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wanted blocks of each text, as 32-bit hashes of their words."""
+    schema = pa.schema([("source", pa.int64()), ("block", pa.int32()), ("words", pa.binary())])
+    for batch in batches:
+        found = []
+        for source, text, blocks in zip(*(batch.column(n) for n in range(3))):
+            # Never 0 or 1, which stand for words that were not read.
+            words = (split_words(text.as_py())[0] >> np.uint64(32)).astype("<u4") | np.uint32(2)
+            for block in blocks.as_py():
+                row = words[block * BLOCK_WORDS : (block + 1) * BLOCK_WORDS]
+                if len(row):
+                    found.append({"source": source.as_py(), "block": block, "words": row.tobytes()})
+        yield pa.RecordBatch.from_pylist(found, schema)
+
+
+def _joined(blocks: list[dict], missing: int) -> tuple[int, np.ndarray]:
+    """The first word of the first block, and all words from there on."""
+    first = min(one["block"] for one in blocks)
+    words = np.full((max(one["block"] for one in blocks) - first + 1) * BLOCK_WORDS, missing, np.uint32)
+    for one in blocks:
+        row, at = np.frombuffer(one["words"], "<u4"), (one["block"] - first) * BLOCK_WORDS
+        words[at : at + len(row)] = row
+    return first * BLOCK_WORDS, words
+
+
+def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches of each document that stand in the documents that hold its seeds first."""
+    names = ["doc_id", "first_word", "end", "keeper", "kept_word", "kept_end"]
+    schema = pa.schema([(name, pa.int64()) for name in names])
+    for batch in batches:
+        rows = []
+        for doc_id, seeds, blocks in zip(*(batch.column(n).to_pylist() for n in range(3))):
+            by_source, by_keeper, found = defaultdict(list), defaultdict(list), []
+            for one in blocks:
+                by_source[one["source"]].append(one)
+            for one in seeds:
+                by_keeper[one["keeper"]].append((one["first_word"], one["kept_word"]))
+            start, words = _joined(by_source[doc_id], 0)
+            for keeper, places in by_keeper.items():
+                kept_start, kept = _joined(by_source[keeper], 1)
+                for a, b, c, d in shared_stretches(words, kept, [(i - start, j - kept_start) for i, j in places]):
+                    found.append((a + start, -b - start, keeper, c + kept_start, d + kept_start))
+            reached = 0
+            for first, end, *kept in sorted(found):
+                if -end > reached:  # else it lies inside another stretch
+                    reached = -end
+                    rows.append((doc_id, first, -end, *kept))
+        yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows], schema)
+
+
+def _shared_passages(texts: DataFrame, seeds: DataFrame, staging: Staging) -> DataFrame:
+    """Passages around shared seeds, each compared with the first document that holds the seed."""
+    holders = seeds.groupBy("piece").agg(F.min(F.struct("doc_id", "first_word")).alias("kept"), F.max("doc_id").alias("last"))
+    shared = staging.save(
+        holders.where(F.col("kept.doc_id") < F.col("last")).select(
+            "piece", F.col("kept.doc_id").alias("keeper"), F.col("kept.first_word").alias("kept_word")
+        )
+    )
+    matches = staging.save(
+        seeds.join(shared, "piece").where(F.col("doc_id") > F.col("keeper")).select("doc_id", "first_word", "keeper", "kept_word")
+    )
+
+    def around(source: str, word: str) -> DataFrame:
+        first = F.greatest(F.col(word) - MARGIN_WORDS, F.lit(0)) / BLOCK_WORDS
+        last = (F.col(word) + SEED_WORDS + MARGIN_WORDS) / BLOCK_WORDS
+        blocks = F.explode(F.sequence(F.floor(first).cast("int"), F.floor(last).cast("int")))
+        return matches.select("doc_id", F.col(source).alias("source"), blocks.alias("block"))
+
+    wanted = staging.save(around("doc_id", "first_word").unionByName(around("keeper", "kept_word")).distinct())
+    by_text = staging.save(wanted.groupBy("source").agg(F.collect_set("block").alias("blocks")))
+    blocks = staging.save(
+        texts.withColumnRenamed("doc_id", "source")
+        .join(by_text, "source")
+        .select("source", "text", "blocks")
+        .mapInArrow(_read_blocks, "source bigint, block int, words binary")
+        .dropDuplicates(["source", "block"])
+    )
+    contents = wanted.join(blocks, ["source", "block"]).groupBy("doc_id").agg(
+        F.collect_list(F.struct("source", "block", "words")).alias("blocks")
+    )
+    places = matches.groupBy("doc_id").agg(F.collect_set(F.struct("keeper", "first_word", "kept_word")).alias("seeds"))
+    stretches = staging.save(
+        places.join(contents, "doc_id")
+        .select("doc_id", "seeds", "blocks")
+        .mapInArrow(_align, "doc_id bigint, first_word bigint, end bigint, keeper bigint, kept_word bigint, kept_end bigint")
+    )
+    for stored in (shared, matches, wanted, by_text, blocks):
+        staging.drop(stored)
+    # Stretches of a keeper that overlap are one passage.
+    kept = ["keeper", "kept_word", "kept_end"]
+    in_order = Window.partitionBy("keeper").orderBy("kept_word", "kept_end")
+    reached = F.max("kept_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(reached > F.col("kept_word"), None).otherwise(F.col("kept_word"))
+    passages = staging.save(
+        stretches.select(*kept).distinct()
+        .withColumn("opens", opens)
+        .withColumn("passage_word", F.last("opens", ignorenulls=True).over(in_order))
+        .select(*kept, "passage_word", F.xxhash64("keeper", "passage_word").alias("passage_id"))
+    )
+    copies = stretches.join(passages, kept).select(
+        "doc_id", "first_word", F.col("end"), "passage_id", F.col("keeper").alias("first_doc_id")
+    )
+    originals = passages.groupBy("keeper", "passage_word", "passage_id").agg(F.max("kept_end").alias("end")).select(
+        F.col("keeper").alias("doc_id"), F.col("passage_word").alias("first_word"), "end", "passage_id", F.col("keeper").alias("first_doc_id")
+    )
+    return copies.unionByName(originals).select(
+        "doc_id",
+        F.col("first_word").cast("int").alias("first_word"),
+        (F.col("end") - F.col("first_word")).cast("int").alias("n_words"),
+        "passage_id",
+        "first_doc_id",
+    )
+
+
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document and passage that another document holds too, or nearly so.
 
     Columns: `doc_id`, `first_word` (from 0), `n_words`, `passage_id` (equal
     for all copies of a passage), `first_doc_id` (the document that keeps it)
     and `removed`, false there and true elsewhere. Words are compared without
-    case and ASCII signs. Passages of a document may overlap.
+    case and ASCII signs. Passages of a document may overlap, and a document
+    can keep one passage and hold a copy of another in the same place; of all
+    copies that are similar, one is never removed.
 
     What stands in one document only, however often, is no repeat. Null, empty
     and short texts have no passages; rows with a null id are left out, and
@@ -202,19 +411,16 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     pieces = staging.save(
         texts.mapInArrow(_cut, "doc_id bigint, first_word int, n_words int, piece bigint, bands array<bigint>")
     )
-    paragraphs, windows = pieces.where(F.col("bands").isNotNull()), pieces.where(F.col("bands").isNull())
+    paragraphs, seeds = pieces.where(F.col("bands").isNotNull()), pieces.where(F.col("bands").isNull())
     links = staging.save(_similar_paragraphs(texts, paragraphs, staging))
     classes = connected_components(links, staging).withColumnRenamed("node", "piece")
     columns = ["doc_id", "first_word", "n_words"]
-    placed = (
-        paragraphs.join(classes, "piece", "left")
-        .select(*columns, F.coalesce("component", "piece").alias("passage_id"))
-        .unionByName(windows.select(*columns, F.col("piece").alias("passage_id")))
-    )
+    placed = paragraphs.join(classes, "piece", "left").select(*columns, F.coalesce("component", "piece").alias("passage_id"))
     holders = placed.groupBy("passage_id").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
     repeated = staging.save(holders.where(F.col("first_doc_id") < F.col("last_doc_id")).drop("last_doc_id"))
-    found = placed.join(repeated, "passage_id").withColumn("removed", F.col("doc_id") > F.col("first_doc_id"))
-    return found.select(*columns, "passage_id", "first_doc_id", "removed").distinct()
+    found = placed.join(repeated, "passage_id").select(*columns, "passage_id", "first_doc_id")
+    found = found.unionByName(_shared_passages(texts, seeds, staging)).distinct()
+    return found.withColumn("removed", F.col("doc_id") > F.col("first_doc_id"))
 
 
 def repeated_passages_job(spark, tables_dir: str) -> DataFrame:
