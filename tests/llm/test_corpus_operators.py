@@ -119,6 +119,13 @@ def test_near_copies_inside_other_text(spark):
         assert covered[i + 1] == set(range(40 + first, 40 + end))
 
 
+def test_whole_passages_are_covered(spark):
+    rows = [(i, f"{text(30 + i)} {PASSAGE} {text(90)}") for i in range(20)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.first_word, r.n_words, r.first_doc_id) for r in found) == [(i, 30 + i, 60, 0) for i in range(20)]
+    assert len({r.passage_id for r in found}) == 1
+
+
 def test_benchmark_matches(spark, docs, empty):
     items = spark.createDataFrame([(1, PASSAGE.upper()), (1, PASSAGE.upper()), (2, None), (3, ""), (4, text(40))], "item_id int, text string")
     found = decontamination.benchmark_matches(docs, items).collect()
