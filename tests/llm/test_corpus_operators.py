@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm import decontamination, languages, licences, lines, mixture, passages, quality, simhash
 from vitrine.llm.token_files import EliasFano, elias_fano
+from vitrine.session import checkpoint_dir
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, node string, shard string"
 RNG = random.Random(5)
@@ -187,6 +188,18 @@ def test_shards_match_the_mixture(spark, empty):
     assert mixture.assign_shards(empty, 8).count() == 0
 
 
+def test_stored_shards_hold_whole_documents(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    before = set(os.listdir(checkpoint_dir(spark).removeprefix("file:")))
+    got = mixture.document_shards_job(spark, str(tmp_path)).collect()
+    sizes = Counter((r.doc_id, r.size) for r in got)
+    assert sizes == Counter((r.doc_id, len((r.text or "").encode()) + 1) for r in docs.collect())
+    new = set(os.listdir(checkpoint_dir(spark).removeprefix("file:"))) - before
+    path = next(name for name in new if name.startswith("corpus-shards"))
+    stored = spark.read.parquet(f"{checkpoint_dir(spark)}/{path}")
+    assert Counter(r.text for r in stored.collect()) == Counter(r.text for r in docs.collect())
+
+
 def test_languages_of_spans(spark, empty):
     one, other = ["the", "and", "house", "with"], ["και", "το", "σπίτι"]
     say = lambda vocabulary, n: " ".join(RNG.choice(vocabulary) for _ in range(n))

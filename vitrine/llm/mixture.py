@@ -11,6 +11,7 @@ their sizes, and only the rows of one bin are sorted together.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import work_dir
 from vitrine.sources.staging import Staging
 
 # Rows that are ranked together, about.
@@ -35,19 +36,20 @@ def assign_shards(
 
     Shards differ by one row at most. The order follows from the seed and the
     ids; rows that repeat an id are ordered by their other columns. Rows
-    without a source are a source of their own.
+    without a source are a source of their own. Places are found from the keys
+    alone and then joined to the rows, so `docs` is read twice and must give
+    the same rows each time.
     """
     staging = Staging(docs.sparkSession, "shards")
     columns = [name for name in docs.columns if name not in ("shard", "slot")]
     row = F.struct(*[F.col(f"`{name}`") for name in columns])
-    shuffled = staging.save(
-        docs.select(
-            row.alias("row"),
-            F.coalesce(F.concat(F.lit("="), F.col(source_column).cast("string")), F.lit("")).alias("source"),
-            F.xxhash64(F.lit(seed), F.col(id_column)).alias("lot"),
-            F.xxhash64(row).alias("tie"),
-        )
+    keyed = docs.select(
+        row.alias("row"),
+        F.coalesce(F.concat(F.lit("="), F.col(source_column).cast("string")), F.lit("")).alias("source"),
+        F.xxhash64(F.lit(seed), F.col(id_column)).alias("lot"),
+        F.xxhash64(row).alias("tie"),
     )
+    shuffled = staging.save(keyed.drop("row"))
     total = shuffled.count()
     bins = total // BIN_ROWS + 1
     # The upper 31 bits of the lot, moved to start at 0, cut into equal ranges.
@@ -57,18 +59,20 @@ def assign_shards(
     fraction = (F.col("rank") + 0.5) / F.col("source_rows")
     mixed = staging.save(
         ranked.join(sizes, "source")
-        .select("row", "source", "tie", fraction.alias("fraction"), F.lit(0).alias("all"))
+        .select("lot", "source", "tie", fraction.alias("fraction"), F.lit(0).alias("all"))
         .withColumn("fraction_bin", F.floor(F.col("fraction") * bins))
     )
     staging.drop(shuffled)
     placed = _ranked(mixed, ["all"], "fraction_bin", ["fraction", "source", "tie"], "place", staging)
     shard = F.expr(f"place * {n_shards} div {max(total, 1)}")
-    cut = placed.select("row", "place", shard.alias("shard"))
+    cut = placed.select("lot", "tie", "place", shard.alias("shard"))
     first_place = F.expr(f"(shard * {total} + {n_shards - 1}) div {n_shards}")
-    return cut.select(
-        *[F.col("row").getField(name).alias(name) for name in columns],
-        F.col("shard").cast("int").alias("shard"),
-        (F.col("place") - first_place).alias("slot"),
+    slot = F.struct(F.col("shard").cast("int").alias("shard"), (F.col("place") - first_place).alias("slot"))
+    # Equal rows share their keys and take the places of these in any order.
+    slots = cut.groupBy("lot", "tie").agg(F.collect_list(slot).alias("slots"))
+    rows = keyed.groupBy("lot", "tie").agg(F.first("row").alias("row"))
+    return rows.join(slots, ["lot", "tie"]).select("row", F.explode("slots").alias("at")).select(
+        *[F.col("row").getField(name).alias(name) for name in columns], "at.shard", "at.slot"
     )
 
 
@@ -78,19 +82,27 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def read_shards(spark, path: str, schema) -> DataFrame:
+    """The rows that `write_shards` stored; `schema` is that of the assigned rows."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def text_size(text: Column) -> Column:
     """Bytes of a text as UTF-8 and one for its end."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + 1
 
 
 def document_shards_job(spark, tables_dir: str) -> DataFrame:
-    """Deal all documents to eight shards of equal mixture."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select(
+    """Store all documents in eight shards of equal mixture and describe what the shards hold."""
+    assigned = assign_shards(spark.read.parquet(f"{tables_dir}/documents.parquet"), 8)
+    path = work_dir(spark, "corpus-shards")
+    write_shards(assigned, path)
+    return read_shards(spark, path, assigned.schema).select(
         "doc_id",
-        "source",
         text_size(F.col("text")).alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-    )
-    return assign_shards(docs, 8).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
