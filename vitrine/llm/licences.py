@@ -16,9 +16,6 @@ from vitrine.llm.lines import lower_ascii
 # Characters that separate words: ASCII other than letters and digits.
 SEPARATORS = "[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
 
-# A text without any of these, ignoring case, holds no notice.
-KEYWORDS = "(?i)licen[sc]e|copyright|copyleft|rights reserved|\\bcc by|\\bcc0|public domain|creative commons|spdx"
-
 # Longest notice, in words.
 NOTICE_WORDS = 24
 
@@ -89,6 +86,17 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 GRANTED = ["licensed", "released", "distributed", "published", "available"]
 GRANT = f"(?:{'|'.join(GRANTED)}) under (?:the )?(?:terms of (?:the )?)?"
 
+# Short identifiers that are also common words; alone they are no sign of a notice.
+COMMON_WORDS = ["mit"]
+
+
+def keywords() -> str:
+    """A text in which this occurs nowhere holds no notice: every rule needs one of the words or identifiers."""
+    always = "licen[sc]e|copyright|copyleft|rights reserved|\\bcc by|\\bcc0|public domain|creative commons|spdx"
+    short = "|".join(sorted({short for _, short, _ in LICENCES} - set(COMMON_WORDS)))
+    return f"(?i){always}|\\b(?:{short})(?= |$)|\\b{GRANT}(?:{'|'.join(COMMON_WORDS)})(?= |$)"
+
+
 # How certain the rules of each priority are; priority 1 goes first.
 CERTAINTY = {1: 1.0, 2: 0.95, 3: 0.8, 4: 0.5}
 
@@ -184,7 +192,7 @@ def licence_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str
     searched = cleaned.select(
         "doc_id",
         F.when(F.col("text") == "", 0).otherwise(blanks + 1).cast("bigint").alias("n_words"),
-        F.when(F.rlike("text", F.lit(KEYWORDS)), F.split(lower_ascii(F.col("text")), " "))
+        F.when(F.rlike("text", F.lit(keywords())), F.split(lower_ascii(F.col("text")), " "))
         .otherwise(F.array().cast("array<string>"))
         .alias("words"),
     )
