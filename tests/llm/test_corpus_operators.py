@@ -177,6 +177,16 @@ def test_licence_notices(spark, empty):
     assert licences.licence_notices(empty).count() == 0
 
 
+def test_short_identifiers_are_searched(spark):
+    # Made-up notices, one for each short identifier, in a grant and alone; "mit" alone is a common word.
+    made_up = [(label, f"Released under {short.upper()}") for label, short, _ in licences.LICENCES]
+    made_up += [(label, f"see {short.replace(' ', '-')}.") for label, short, _ in licences.LICENCES if short != "mit"]
+    made_up += [("", "Wir gehen mit"), ("apache-2.0", "Released under Apache 2.0"), ("gpl-3.0", "Distributed under GPL 3.0")]
+    rows = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(made_up)], "doc_id int, text string")
+    got = {r.doc_id: r.labels.split(",") for r in licences.licence_notices(rows).collect()}
+    assert [made_up[i] for i in got if made_up[i][0] not in got[i]] == []
+
+
 def test_shards_match_the_mixture(spark, empty):
     rows = spark.range(1000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, F.lit("hot")).alias("source"))
     dealt = mixture.assign_shards(rows.union(rows.limit(5)), 8).collect()
@@ -188,6 +198,13 @@ def test_shards_match_the_mixture(spark, empty):
     assert mixture.assign_shards(empty, 8).count() == 0
 
 
+def test_small_sources_spread_over_shards(spark):
+    source = F.when(F.col("id") % 3 == 0, F.col("id").cast("string")).otherwise("large")
+    dealt = mixture.assign_shards(spark.range(6000).select(F.col("id").alias("doc_id"), source.alias("source")), 8).collect()
+    small = Counter(r.shard for r in dealt if r.source != "large")
+    assert len(small) == 8 and all(200 <= n <= 300 for n in small.values())
+
+
 def test_stored_shards_hold_whole_documents(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     before = set(os.listdir(checkpoint_dir(spark).removeprefix("file:")))

@@ -56,7 +56,9 @@ def assign_shards(
     lot_bin = F.shiftright((F.shiftright("lot", 33) + (1 << 30)) * bins, 31)
     sizes = staging.save(shuffled.groupBy("source").agg(F.count("*").alias("source_rows")))
     ranked = _ranked(shuffled.withColumn("lot_bin", lot_bin), ["source"], "lot_bin", ["lot", "tie"], "rank", staging)
-    fraction = (F.col("rank") + 0.5) / F.col("source_rows")
+    # Each source starts at a place of its own, so that small ones do not all meet at the same fractions.
+    start = (F.shiftright(F.xxhash64(F.lit(seed), F.col("source")), 33) + (1 << 30)) / F.lit(float(1 << 31))
+    fraction = (F.col("rank") + start) / F.col("source_rows")
     mixed = staging.save(
         ranked.join(sizes, "source")
         .select("lot", "source", "tie", fraction.alias("fraction"), F.lit(0).alias("all"))
@@ -79,7 +81,7 @@ def assign_shards(
 def write_shards(assigned: DataFrame, path: str) -> None:
     """Store assigned rows as one folder for each shard, its files in the order of slots."""
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    ordered.write.partitionBy("shard").option("compression", "zstd").parquet(path)
 
 
 def read_shards(spark, path: str, schema) -> DataFrame:
