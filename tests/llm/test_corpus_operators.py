@@ -229,6 +229,18 @@ def test_languages_of_spans(spark, empty):
     assert languages.identify_documents(empty).count() == 0
 
 
+def test_long_texts_are_one_sequence():
+    # A made-up model: the word "bbb" speaks for the second language, but not enough for two switches.
+    model = {"languages": ["a", "b"], "scores": np.zeros((languages.BUCKETS, 2), np.float32)}
+    model["uses"] = np.ones((languages.OTHER_SCRIPT + 1, 2), bool)
+    for word, other in (("aaa", 1), ("bbb", 0)):
+        model["scores"][languages._words(word)[3], other] = -6
+    for place in (4095, 4096, 5000):
+        value = " ".join(["aaa"] * place + ["bbb"] + ["aaa"] * 4000)
+        found = languages._identify_block(["", value, "bbb"], model)
+        assert [len(one["spans"]) for one in found] == [0, 1, 1] and found[2]["lang"] == "b"
+
+
 @pytest.mark.parametrize("values", [[], [7], [5, 5, 5], [-9, 0, 3, 2**61], list(range(1500)), [0] * 700 + [10**9] * 5])
 def test_compressed_sequences(values):
     stored = EliasFano(elias_fano(np.array(values, np.int64)))

@@ -43,9 +43,6 @@ SCRIPT_SHARE = 0.01
 # Log-likelihood that a change of language inside a text costs.
 SWITCH_PENALTY = 12.0
 
-# Words labelled as one sequence; a longer text is cut, at the price of free switches at the cuts.
-SEQUENCE_WORDS = 4096
-
 # Code points scored at a time.
 BLOCK_CHARACTERS = 1_000_000
 
@@ -144,7 +141,7 @@ def _label_sequences(scores: np.ndarray, firsts: np.ndarray, sizes: np.ndarray)
     active = np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), side="left")
     came_from = np.empty(scores.shape, np.uint8)
     stay = np.arange(scores.shape[1], dtype=np.uint8)
-    best = np.zeros((len(sizes), scores.shape[1]), np.float32)
+    best = np.zeros((len(sizes), scores.shape[1]))  # 64 bits, as the sums of long texts grow large
     for step, count in enumerate(active.tolist()):
         now, rows = best[:count], firsts[:count] + step
         leader = now.argmax(axis=1)
@@ -179,10 +176,7 @@ def _identify_block(texts: list[str], model: dict) -> list[dict]:
             scores[at : at + len(starts)] = words
         at += len(starts)
     offsets = np.concatenate([[0], np.cumsum(counts)])
-    cuts = [np.arange(a, b, SEQUENCE_WORDS) for a, b in zip(offsets[:-1], offsets[1:])]
-    firsts = np.concatenate([np.zeros(0, np.int64), *cuts]).astype(np.int64)
-    sizes = np.diff(np.concatenate([firsts, offsets[-1:]]))
-    labels = _label_sequences(scores, firsts, sizes) if languages else np.zeros(0, np.uint8)
+    labels = _label_sequences(scores, offsets[:-1], counts) if languages else np.zeros(0, np.uint8)
     results = []
     for (starts, ends, _, _), low, high in zip(found, offsets[:-1], offsets[1:]):
         if low == high or not languages:
