@@ -32,6 +32,9 @@ CONTAINED_PERCENT = 50
 GROUP_WORDS = 2_000_000
 MOST_GROUPS = 1_000_000
 
+# Parts of each language that are ranked on their own first.
+RANKED_PARTS = 256
+
 # Words counted in a task before the counts are passed on, and words read at a time from one text.
 CHUNK_WORDS = 2_000_000
 SLICE_WORDS = 500_000
@@ -206,8 +209,12 @@ def collocations(docs: DataFrame, most: int = 2000, text_column: str = "text", l
     alone = scored.join(around, ["lang", "phrase"], "left").where(
         F.col("around").isNull() | (100 * F.col("around") < CONTAINED_PERCENT * F.col("a"))
     )
-    best_first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = alone.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= most)
+    # The best of each language are among the best of its parts, which many tasks find.
+    order = F.desc("score"), F.desc("a"), "phrase"
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))
+    in_part = F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))
+    leading = alone.withColumn("rank", in_part).where(F.col("rank") <= most)
+    ranked = leading.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= most)
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
