@@ -29,14 +29,14 @@ CONTAINED_PERCENT = 50
 
 # Words whose suffixes one subtree may hold, and the most groups. The latter also
 # bounds how many words can be too common for a group, which every task must know.
-GROUP_WORDS = 2_000_000
+GROUP_WORDS = 1_000_000
 MOST_GROUPS = 1_000_000
 
 # Parts of each language that are ranked on their own first.
 RANKED_PARTS = 256
 
 # Words counted in a task before the counts are passed on, and words read at a time from one text.
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 1_000_000
 SLICE_WORDS = 500_000
 
 # These signs end a piece of text, which no phrase leaves; blanks and tabs separate words.
