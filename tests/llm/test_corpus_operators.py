@@ -241,6 +241,18 @@ def test_long_texts_are_one_sequence():
         assert [len(one["spans"]) for one in found] == [0, 1, 1] and found[2]["lang"] == "b"
 
 
+def test_more_than_256_languages():
+    # A made-up model of 300 languages with one word each.
+    names = [f"l{i:03d}" for i in range(300)]
+    said = ["".join(RNG.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in names]
+    model = {"languages": names, "scores": np.full((languages.BUCKETS, 300), -9, np.float32)}
+    model["uses"] = np.ones((languages.OTHER_SCRIPT + 1, 300), bool)
+    for number, word in enumerate(said):
+        model["scores"][languages._words(word)[3], number] = 0
+    found = languages._identify_block([f"{word} {word}" for word in said], model)
+    assert [one["lang"] for one in found] == names
+
+
 @pytest.mark.parametrize("values", [[], [7], [5, 5, 5], [-9, 0, 3, 2**61], list(range(1500)), [0] * 700 + [10**9] * 5])
 def test_compressed_sequences(values):
     stored = EliasFano(elias_fano(np.array(values, np.int64)))
@@ -274,5 +286,8 @@ def test_token_ids(docs, empty, tmp_path):
         assert np.frombuffer(row.token_ids, "<u4").tolist() == [*tokenizer.encode(value, add_special_tokens=False).ids, 2]
         assert row.start == start
         start += row.n_tokens
+    encoder = token_files.WordEncoder(tokenizer.to_str())
+    for value in ("<|ENDOFTEXT|> A", "a<|endoftext|>B", "x <| Y |>"):
+        assert np.frombuffer(encoder.encode(value), encoder.type).tolist() == tokenizer.encode(value, add_special_tokens=False).ids
     token_files.write_token_files(empty, str(tmp_path / "none"), model, 2)
     assert token_files.read_token_files(docs.sparkSession, str(tmp_path / "none")).count() == 0

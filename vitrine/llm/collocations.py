@@ -160,8 +160,10 @@ def phrase_counts(texts: DataFrame, words: DataFrame) -> DataFrame:
     return leaves.groupBy("part").applyInArrow(_subtree, "lang string, phrase binary, n bigint")
 
 
-def _exact(value: Column) -> Column:
-    return value.cast("decimal(38,0)")
+def score(a: str, left: str, right: str) -> Column:
+    """1,000,000 a a / (left right) of three counts, rounded down; exact although the products pass 64 bits."""
+    product = lambda one, other: F.col(one).cast("decimal(19,0)") * F.col(other).cast("decimal(19,0)")
+    return F.call_function("div", product(a, a) * F.lit(1_000_000).cast("decimal(7,0)"), product(left, right))
 
 
 def collocations(docs: DataFrame, most: int = 2000, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
@@ -195,9 +197,7 @@ def collocations(docs: DataFrame, most: int = 2000, text_column: str = "text", l
     )
     cuts = cuts.join(parts.select("lang", F.col("phrase").alias("left"), F.col("n").alias("l")), ["lang", "left"])
     cuts = cuts.join(parts.select("lang", F.col("phrase").alias("right"), F.col("n").alias("r")), ["lang", "right"])
-    times = _exact(F.lit(1_000_000)) * _exact(F.col("a") * F.col("a").cast("decimal(19,0)"))
-    score = F.call_function("div", _exact(times), _exact(F.col("l").cast("decimal(19,0)") * F.col("r").cast("decimal(19,0)")))
-    least = F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("least")
+    least = F.min(F.struct(score("a", "l", "r").alias("score"), "cut", "l", "r")).alias("least")
     scored = cuts.groupBy("lang", "phrase", "a").agg(least).select("lang", "phrase", "a", "least.*")
 
     inner = F.transform(F.sequence(F.lit(1), F.size("words") - 1), lambda at: F.array_join(F.slice("words", at, F.lit(2)), " "))

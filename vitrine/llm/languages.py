@@ -139,17 +139,18 @@ def _label_sequences(scores: np.ndarray, firsts: np.ndarray, sizes: np.ndarray)
     order = np.argsort(-sizes, kind="stable")
     firsts, sizes = firsts[order], sizes[order]
     active = np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), side="left")
-    came_from = np.empty(scores.shape, np.uint8)
-    stay = np.arange(scores.shape[1], dtype=np.uint8)
+    number = np.min_scalar_type(scores.shape[1])
+    came_from = np.empty(scores.shape, number)
+    stay = np.arange(scores.shape[1], dtype=number)
     best = np.zeros((len(sizes), scores.shape[1]))  # 64 bits, as the sums of long texts grow large
     for step, count in enumerate(active.tolist()):
         now, rows = best[:count], firsts[:count] + step
         leader = now.argmax(axis=1)
         switched = now[np.arange(count), leader][:, None] - SWITCH_PENALTY
-        came_from[rows] = np.where(now >= switched, stay, leader[:, None].astype(np.uint8))
+        came_from[rows] = np.where(now >= switched, stay, leader[:, None].astype(number))
         best[:count] = np.maximum(now, switched) + scores[rows]
-    labels = np.empty(len(scores), np.uint8)
-    state = best.argmax(axis=1).astype(np.uint8)
+    labels = np.empty(len(scores), number)
+    state = best.argmax(axis=1).astype(number)
     for step in range(len(active) - 1, -1, -1):
         count = active[step]
         rows = firsts[:count] + step

@@ -134,6 +134,8 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, packed as `type`."""
+        if "<|" in text:  # perhaps a special token, which the tokenizer looks for before it ignores case
+            return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if text.isascii():
             text = text.lower()  # the tokenizer ignores case; fewer words to remember
         words = text.replace("\n", " ").split(" ")

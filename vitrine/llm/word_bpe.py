@@ -181,8 +181,9 @@ class WordBpe:
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text; strings of special tokens become their ids."""
-        if self.plain and text.isascii() and not self.cut.search(text):
-            text = text.lower()  # fewer words to remember
+        lowered = text.lower() if self.plain and text.isascii() else text
+        if not self.cut.search(lowered):  # lower case must not make a special token
+            text = lowered  # fewer words to remember
         pieces = text.replace("\n", " ").split(" ")
         known = self.known
         new = set(pieces).difference(known)
