@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_same_rows
 from vitrine.plans import batch
 from vitrine.plans import reference_sql as ref
+from vitrine.plans import repair
 
 CASES = [
     (batch.decode_events_job, ref.DECODE_EVENTS_SQL),
@@ -50,6 +51,9 @@ CASES = [
     (batch.visitor_funnel_job, ref.VISITOR_FUNNEL_SQL),
     (batch.checkout_sources_job, ref.CHECKOUT_SOURCES_SQL),
     (batch.product_option_choices_job, ref.PRODUCT_OPTION_CHOICES_SQL),
+    (batch.unlabelled_agent_patterns_job, ref.UNLABELLED_AGENT_PATTERNS_SQL),
+    (batch.related_products_job, ref.RELATED_PRODUCTS_SQL),
+    (repair.repair_offset_gaps_job, ref.OFFSET_GAPS_SQL),
     (batch.new_dimension_members_job, ref.NEW_DIMENSION_MEMBERS_SQL),
 ]
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from vitrine.functions.payload import parse_event
 from vitrine.operators.decode import decode_events, rejected_records
 from vitrine.operators.filters import as_date
 from vitrine.schema import EVENT_FIELDS
@@ -10,7 +11,8 @@ from vitrine.streaming.live import watermark_delay
 
 GOOD = '{"id": "a", "time_stamp": 1709600400}'
 BROKEN = ["{'id': 'a', 'time_stamp': 5}", GOOD + " x", GOOD + GOOD, GOOD + "}", '{"id": "a", "time_stamp": 5, "ip": NaN}',
-          '{"id": "a", "time_stamp"', "[" + GOOD + "]", "", " "]
+          '{"id": "a", "time_stamp"', "[" + GOOD + "]", "", " ",
+          GOOD + "] x", GOOD + "]", GOOD + '], {"a": [1]}', GOOD + ', "b": 2', "{'time_stamp': 5}"]
 
 
 def test_broken_json_gives_no_fields_and_is_rejected(spark):
@@ -24,6 +26,18 @@ def test_broken_json_gives_no_fields_and_is_rejected(spark):
     }
 
 
+def test_numbers_keep_their_text(spark):
+    # Made-up payloads with numbers where text is expected.
+    numbers = ["1.10", "1e2", "-0", "12345678901234567890123", "0.1000000000000000000001", "12", "-5", "1E+2", "true"]
+    rows = [(f'{{"id": {n}, "time_stamp": 17 , "ip":"a 1.10, \\" 2.50", "store_id":{n},"option":[{{"x":{n},"y":"1.0"}}], "product_id": {{"z": 1.50}}}}',) for n in numbers]
+    table = spark.createDataFrame(rows, "text string")
+    got = table.select(parse_event(table["text"]).alias("e")).select("e.*").collect()
+    assert [(r.id, r.store_id, r.option) for r in got] == [(n, n, [{"x": n, "y": "1.0"}]) for n in numbers]
+    assert {(r.time_stamp, r.ip, r.product_id) for r in got} == {(17, 'a 1.10, " 2.50', '{"z":1.5}')}
+    fractions = spark.createDataFrame([('{"id": 1.0, "time_stamp": 1.5}',), ('{"id": "a", "time_stamp": "17"}',)], "text string")
+    assert [r[0] for r in fractions.select(parse_event(fractions["text"])["time_stamp"]).collect()] == [None, None]
+
+
 def test_upsert_keeps_rows_of_a_null_partition_beyond_the_pruning_limit(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "STATIC_PRUNING_LIMIT", 1)
     schema = "id int, part string"

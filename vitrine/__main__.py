@@ -21,12 +21,12 @@ import sys
 from pyspark.sql import SparkSession
 
 from vitrine.operators.filters import as_date
-from vitrine.plans import batch, warehouse_jobs
+from vitrine.plans import batch, repair, warehouse_jobs
 from vitrine.session import local_session
 from vitrine.streaming import jobs as stream_jobs
 from vitrine.streaming.follow import follow_topic
 
-MODULES = (batch, warehouse_jobs, stream_jobs)
+MODULES = (batch, warehouse_jobs, repair, stream_jobs)
 PARAMETERS = ("day", "country", "product_id", "collections")
 
 

@@ -28,20 +28,45 @@ def event_schema(fields: Sequence[str] = EVENT_FIELDS) -> StructType:
     return StructType([f for f in EVENT_SCHEMA.fields if f.name in wanted])
 
 
-def is_valid_json(text: Column) -> Column:
-    """True when the text is one JSON value by the standard, and nothing else.
+# Spark's parser would also take single quotes and NaN.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    Spark's parser also takes single quotes, NaN and text after the value. The
-    first check refuses the former two, the second the latter: between
-    brackets, the text must be an array of one element.
+# What Spark writes anew when a number becomes text: fractions, exponents, long numbers and -0.
+REWRITTEN_NUMBER = r"[:\[,]\s*(?:-?[0-9]+[.eE]|-?[0-9]{18}|-0)"
+
+# A number outside quotes, after all that stands between it and the number before.
+BARE_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def is_single_value(text: Column) -> Column:
+    """True when nothing follows the first JSON value of the text.
+
+    Spark's parser ignores what follows. Between brackets, the text must be an
+    array of one element, which surplus braces break; between braces, it must be
+    the value of one key, which surplus brackets break.
     """
-    strict = {
-        "columnNameOfCorruptRecord": "_corrupt",
-        "allowSingleQuotes": "false",
-        "allowNonNumericNumbers": "false",
-    }
-    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.from_json(text, "_corrupt string", strict)["_corrupt"].isNull() & one_value
+    in_brackets = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_braces = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
+    return in_brackets & in_braces
+
+
+def _with_exact_numbers(text: Column, schema: StructType) -> Column:
+    """The parsed event whose string fields hold numbers digit by digit, as they were sent."""
+    parsed = F.from_json(text, schema, STRICT)
+    quoted = F.from_json(F.regexp_replace(text, BARE_NUMBER, '$1"$2"'), schema, STRICT)
+
+    def exact(one: Column, other: Column) -> Column:
+        return F.when(one.rlike("^-?[0-9]"), other).otherwise(one)
+
+    def field(name: str) -> Column:
+        one, other = parsed.getField(name), quoted.getField(name)
+        if name == "time_stamp":
+            return one
+        if name == "option":
+            return F.zip_with(one, other, lambda a, b: F.map_zip_with(a, b, lambda _, x, y: exact(x, y)))
+        return exact(one, other)
+
+    return F.struct(*[field(name).alias(name) for name in schema.names])
 
 
 def parse_event(text: Column, fields: Sequence[str] = EVENT_FIELDS) -> Column:
@@ -49,15 +74,19 @@ def parse_event(text: Column, fields: Sequence[str] = EVENT_FIELDS) -> Column:
 
     Parsing is permissive: a field whose value does not fit its type is NULL
     while the others survive, and invalid or non-object JSON gives NULL fields.
-    A field's value never depends on which other fields are parsed, so a job
-    that reads a few fields parses only those.
+    A number in a string field keeps its text. A field's value never depends on
+    which other fields are parsed, so a job that reads a few fields parses only
+    those.
     """
-    return F.when(is_valid_json(text), F.from_json(text, event_schema(fields)))
+    schema = event_schema(fields)
+    parsed = F.when(text.rlike(REWRITTEN_NUMBER), _with_exact_numbers(text, schema)).otherwise(F.from_json(text, schema, STRICT))
+    return F.when(is_single_value(text), parsed)
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one well-formed JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    corrupt = F.from_json(text, "_corrupt string", {"columnNameOfCorruptRecord": "_corrupt"} | STRICT)["_corrupt"]
+    return F.json_object_keys(text).isNotNull() & corrupt.isNull()
 
 
 def reject_reason(event: Column, text: Column) -> Column:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.schema import EVENT_FIELDS
+from vitrine.functions.agents import browser_family
+from vitrine.schema import EVENT_FIELDS, OTHER
 
 # An event arriving more than this many seconds after its stamp may miss live counts.
 LATE_AFTER_SECONDS = 7200
@@ -43,6 +44,19 @@ def rejected_by_reason(rejected: DataFrame) -> DataFrame:
     return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
 
 
+def unlabelled_agent_patterns(events: DataFrame) -> DataFrame:
+    """User agents without a browser family, grouped into patterns with their views and variants.
+
+    Versions and model names, the parts with a digit, become '*', so that one
+    rule for a pattern would label all its agents.
+    """
+    unlabelled = (browser_family(F.col("user_agent")) == OTHER) & F.col("user_agent").rlike("[^ \\t\\r\\n]")
+    agents = events.where(unlabelled).groupBy("user_agent").agg(F.count("*").alias("views"))
+    changing = F.regexp_replace("user_agent", "[^ \\t\\r\\n/();,0-9]*+[0-9][^ \\t\\r\\n/();,]*+", "*")
+    pattern = F.btrim(F.regexp_replace(changing, "[ \\t\\r\\n]+", " "))
+    return agents.groupBy(pattern.alias("pattern")).agg(F.sum("views").alias("views"), F.count("*").alias("agents"))
+
+
 def _content(events: DataFrame) -> F.Column:
     """All event fields as one comparable value; the order of an option's keys is ignored."""
     option = F.transform("option", lambda entry: F.array_sort(F.map_entries(entry)))

@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 from vitrine.functions.url import url_host
 from vitrine.operators.filters import present, views
 from vitrine.operators.options import event_options
+from vitrine.operators.reports import CRAWLERS
 from vitrine.schema import UNKNOWN
+from vitrine.sources.store import materialize
 
 # A visit ends when its device is silent for longer than this.
 VISIT_GAP_SECONDS = 1800
 
+# Products of one visitor and day that a task pairs with all others of them.
+PAIRED_PRODUCTS = 500
+
 # Event types of the way to a sale, in order.
 VIEWED, CARTED, CHECKED_OUT = "view_product_detail", "add_to_cart_action", "checkout"
 
@@ -94,6 +99,31 @@ def visitor_funnel(events: DataFrame) -> DataFrame:
     )
 
 
+def related_products(events: DataFrame, most: int = 10) -> DataFrame:
+    """For every product, the `most` others that most visitors viewed on the same day.
+
+    Crawlers are left out. Two products meet once for each visitor and day. The
+    products of one visitor and day are dealt to parts of bounded size, and
+    every part is paired with all of them in a task of its own, so a busy
+    device is spread over many tasks.
+    """
+    people = present("device_id") & present("product_id") & ~F.coalesce(F.col("user_agent").rlike(CRAWLERS), F.lit(False))
+    visit = ["device_id", "event_date"]
+    interests = materialize(events.where(people).select(*visit, "product_id").distinct())
+    sizes = interests.groupBy(*visit).agg(F.ceil(F.count("*") / PAIRED_PRODUCTS).cast("int").alias("parts"))
+    dealt = interests.join(sizes.where(F.col("parts") > 1), visit, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    others = dealt.select(*visit, F.pmod(F.xxhash64("product_id"), "parts").cast("int").alias("part"), F.col("product_id").alias("other"))
+    each_part = dealt.select(*visit, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "product_id")
+    met = each_part.join(others, [*visit, "part"]).where(F.col("product_id") < F.col("other"))
+    counts = met.groupBy("product_id", "other").agg(F.count("*").alias("visits"))
+    both = F.array(F.struct("product_id", F.col("other").alias("related_product_id")),
+                   F.struct(F.col("other").alias("product_id"), F.col("product_id").alias("related_product_id")))
+    directed = counts.select(F.explode(both).alias("pair"), "visits").select("pair.*", "visits")
+    order = Window.partitionBy("product_id").orderBy(F.desc("visits"), "related_product_id")
+    ranked = directed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return ranked.select("product_id", "rank", "related_product_id", "visits")
+
+
 def checkout_sources(events: DataFrame) -> DataFrame:
     """Arrivals from each outside host, and the checkouts of visitors it brought last.
 

@@ -289,6 +289,11 @@ def landed_events_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.landed_events_audit(events, read_table(spark, tables_dir, "landed_events"))
 
 
+def unlabelled_agent_patterns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patterns of the user agents that no browser rule recognises, with their views."""
+    return audits.unlabelled_agent_patterns(_kept(spark, tables_dir, "user_agent"))
+
+
 # --- visitors --------------------------------------------------------------------
 
 
@@ -315,6 +320,11 @@ def product_option_choices_job(spark: SparkSession, tables_dir: str) -> DataFram
     return visitors.product_option_choices(_kept(spark, tables_dir, "collection", "product_id", "option"))
 
 
+def related_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every product, the ten that most often interest the same visitors on the same day."""
+    return visitors.related_products(_timed(spark, tables_dir, "device_id", "product_id", "user_agent"))
+
+
 # --- dimensions ------------------------------------------------------------------
 
 

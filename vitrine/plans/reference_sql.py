@@ -393,3 +393,32 @@ SELECT event_date, count(*) AS events,
        count(*) FILTER (WHERE id IN (SELECT id FROM stored)
                           AND (id, content) NOT IN (SELECT (id, content) FROM stored)) AS changed
 FROM topic GROUP BY event_date"""
+
+UNLABELLED_AGENT_PATTERNS_SQL = EVENT_PIPELINE_SQL + r"""
+, agents AS (
+  SELECT user_agent, trim(regexp_replace(
+           regexp_replace(user_agent, '[^ \t\r\n/();,]*[0-9][^ \t\r\n/();,]*', '*', 'g'), '[ \t\r\n]+', ' ', 'g')) AS pattern
+  FROM enriched WHERE browser = 'Other' AND regexp_matches(user_agent, '[^ \t\r\n]'))
+SELECT pattern, count(*) AS views, count(DISTINCT user_agent) AS agents FROM agents GROUP BY pattern"""
+
+RELATED_PRODUCTS_SQL = EVENT_PIPELINE_SQL + """
+, interests AS (
+  SELECT DISTINCT device_id, event_date, product_id FROM enriched
+  WHERE device_id <> '' AND product_id <> '' AND NOT coalesce(regexp_matches(
+    replace(lower(user_agent), 'cubot', '#'), 'bot|crawl|spider|preview|externalhit|uptime|monitor'), false))
+, met AS (
+  SELECT a.product_id, b.product_id AS related_product_id, count(*) AS visits
+  FROM interests a JOIN interests b USING (device_id, event_date)
+  WHERE a.product_id <> b.product_id GROUP BY ALL)
+SELECT product_id, CAST(row_number() OVER (
+         PARTITION BY product_id ORDER BY visits DESC, related_product_id) AS INTEGER) AS rank,
+       related_product_id, visits
+FROM met QUALIFY rank <= 10"""
+
+OFFSET_GAPS_SQL = EVENT_PIPELINE_SQL + """
+, positions AS (
+  SELECT DISTINCT "partition", "offset", id IN (SELECT id FROM landed_events) AS loaded FROM valid)
+, placed AS (
+  SELECT *, count(*) FILTER (WHERE loaded) OVER (PARTITION BY "partition" ORDER BY "offset") AS gap FROM positions)
+SELECT "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS records
+FROM placed WHERE NOT loaded GROUP BY "partition", gap"""
