@@ -31,6 +31,7 @@ from vitrine.operators.joins import lookup_join
 from vitrine.operators.options import event_options
 from vitrine.schema import UNKNOWN
 from vitrine.sources import store
+from vitrine.sources.id_index import remember_ids, unstored_rows
 
 # Dimension tables and the enriched column each one names.
 DIMENSIONS = {"browser": "browser", "os": "os", "country": "country", "referrer": "referrer_url"}
@@ -131,20 +132,6 @@ def load_dimensions(events: DataFrame, root: str) -> None:
         sync_dimension(names, root, table, key=f"{table}_key")
 
 
-def unstored_events(events: DataFrame, root: str, load: str) -> DataFrame:
-    """Events whose id no other load has stored yet, under whatever date.
-
-    Of the stored facts only the ids are read, and only those that arrive
-    again take part in the final join.
-    """
-    stored = store.read_stored(events.sparkSession, root, "fact_view")
-    if stored is None:
-        return events
-    others = stored.where(F.col("load") != load).select("id")
-    seen = lookup_join(others, events.select("id"), "id", "left_semi")
-    return events.join(seen, "id", "left_anti")
-
-
 def _store_by_id(rows: DataFrame, root: str, table: str, keys: list[str], load: str | None) -> None:
     if load is None:
         merged = rows.withColumn("load", F.lit(MERGED))
@@ -158,9 +145,12 @@ def load_facts(events: DataFrame, root: str, load: str | None = None) -> None:
     """Store facts: appended under the name of their load, or merged by id without one.
 
     A named load adds files and replaces only what it wrote itself before;
-    its events must be new (`unstored_events`). A merge rewrites the table,
+    its events must be new (`unstored_rows`). A merge rewrites the table,
     and the earliest delivery of an id wins.
     """
+    ids = events.select("id")
+    stored = store.read_stored(events.sparkSession, root, "fact_view") if load is None else None
+    remember_ids(ids if stored is None else ids.union(stored.select("id")), root, "fact_view", load or MERGED)
     _store_by_id(star_facts(events), root, "fact_view", ["id"], load)
 
 
@@ -244,7 +234,7 @@ def load_events(events: DataFrame, root: str, hourly: bool = True, load: str | N
     spark = events.sparkSession
     events = store.materialize(events)
     if load is not None:
-        events = store.materialize(unstored_events(events, root, load))
+        events = store.materialize(unstored_rows(events, root, "fact_view", load))
         if events.isEmpty():
             return
     load_dimensions(events, root)

@@ -175,12 +175,13 @@ def _live_report(
     keys: list[str],
     key_filter: F.Column,
     report: Callable[[DataFrame], DataFrame] | None,
+    report_on: str | None = None,
 ) -> StreamRun:
     run = StreamRun(spark, tables_dir, name)
     run.run(
         lambda: start_live_counts(
             run.stream(), run.countries, keys, run.root, "live_counts", run.checkpoint,
-            report=report, key_filter=key_filter, partitions=run.partitions,
+            report=report, key_filter=key_filter, partitions=run.partitions, report_on=report_on,
         )
     )
     return run
@@ -227,12 +228,12 @@ def stream_top_referrers_job(spark: SparkSession, tables_dir: str, day: dt.date
 
 
 def stream_store_views_job(spark: SparkSession, tables_dir: str, country: str = REPORT_COUNTRY) -> DataFrame:
-    """Live views per store of one country, over all days."""
+    """Live views per store of one country, over all days, from the daily sums."""
     def report(counts: DataFrame) -> DataFrame:
         return reports.by_views(_summed(counts.where(F.col("country") == country), "store_id"), "store_id")
 
     run = _live_report(
-        spark, tables_dir, "stream-store-views", ["country", "store_id"], present("store_id"), report
+        spark, tables_dir, "stream-store-views", ["country", "store_id"], present("store_id"), report, "live_counts_daily"
     )
     return reports.by_views(run.table("live_counts_report"), "store_id")
 
@@ -259,11 +260,8 @@ def stream_product_hourly_views_job(
 
 def stream_client_hourly_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live hourly views per browser and operating system."""
-    def report(counts: DataFrame) -> DataFrame:
-        return _summed(counts, "event_date", "event_hour", "browser", "os")
-
-    run = _live_report(spark, tables_dir, "stream-client-hourly", ["browser", "os"], F.lit(True), report)
-    return run.table("live_counts_report")
+    run = _live_report(spark, tables_dir, "stream-client-hourly", ["browser", "os"], F.lit(True), None)
+    return run.table("live_counts").select("event_date", "event_hour", "browser", "os", "views")
 
 
 def stream_to_warehouse_job(spark: SparkSession, tables_dir: str) -> DataFrame:

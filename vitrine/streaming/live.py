@@ -1,11 +1,14 @@
 """Live counts on the event stream.
 
 records -> decode -> validate -> enrich -> leave out events stamped in the
-future -> watermark on event time -> drop redelivered ids -> hourly counts
-in tumbling one-hour windows, emitted in update mode. Each micro-batch then
-upserts the absolute counts it received into a Parquet table (never adding
-increments, so a replayed batch changes nothing) and recomputes its report
-from that table.
+future -> watermark on event time -> drop redelivered ids -> leave out ids that
+an earlier micro-batch stored -> hourly counts in tumbling one-hour windows.
+
+The stream's own state knows an id for as long as events may be late; the
+stored ids know it for ever, so an id counts once whenever and with whatever
+time stamp it returns. Counts are added to the stored ones, which remember the
+last micro-batch of each date, so a replayed one changes nothing. Daily sums
+are kept beside the hourly counts for reports over many days.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -19,8 +22,8 @@ from vitrine.functions.timefns import DEFAULT_UTC_OFFSET, offset_seconds, report
 from vitrine.operators.decode import flatten_event, valid_records
 from vitrine.operators.enrich import enrich
 from vitrine.operators.filters import present
-from vitrine.operators.joins import lookup_join
 from vitrine.sources import store
+from vitrine.sources.id_index import remember_ids, unstored_rows
 
 # Payload fields the live reports read.
 LIVE_FIELDS = (
@@ -145,32 +148,47 @@ def active_visitors(
     )
 
 
+def store_unseen(batch: DataFrame, batch_id: int, root: str, name: str, *columns: str) -> DataFrame:
+    """Store `id` and `columns` of the events whose id no other micro-batch has stored, and return these events."""
+    load = f"batch-{batch_id}"
+    unseen = store.materialize(unstored_rows(materialized_batch(batch), root, name, load))
+    remember_ids(unseen.select("id"), root, name, load)
+    store.replace_partitions(unseen.select("id", *columns).withColumn("load", F.lit(load)), root, name, ["load"], cluster=True)
+    return unseen
+
+
 def start_unseen_events(
     events: DataFrame, root: str, name: str, checkpoint: str, partitions: int | None = None
 ) -> StreamingQuery:
-    """Start storing the events whose id no earlier micro-batch has stored.
-
-    The stream's own state forgets an id after the lateness allowance; the
-    stored ids do not, so an id delivered again much later is still left out.
-    """
+    """Start storing the events whose id no earlier micro-batch has stored."""
+    columns = [column for column in events.columns if column != "id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = materialized_batch(batch)
-        stored = store.read_stored(batch.sparkSession, root, name)
-        if stored is not None:
-            earlier = stored.where(F.col("batch_id") != batch_id).select("id")
-            seen = lookup_join(earlier, batch.select("id"), "id", "left_semi")
-            batch = batch.join(seen, "id", "left_anti")
-        store.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), root, name, ["batch_id"])
+        store_unseen(batch, batch_id, root, name, *columns)
 
     writer = events.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return start(writer, events.sparkSession, partitions)
 
 
-def upsert_counts(batch: DataFrame, batch_id: int, root: str, name: str, keys: Sequence[str]) -> None:
-    """Store a micro-batch's absolute counts; a later batch's count replaces an earlier one."""
-    rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    store.upsert(rows, root, name, ["window_start", *keys], [-F.col("batch_id")], ["event_date"])
+def add_counts(counts: DataFrame, batch_id: int, root: str, name: str, keys: Sequence[str]) -> None:
+    """Add a micro-batch's hourly counts to the stored ones, and renew the daily sums of its dates.
+
+    Only the dates it touches are read and written. A date that already holds
+    this micro-batch, because it is replayed, keeps its counts.
+    """
+    counts = store.materialize(counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    stored = store.stored_partitions(counts.sparkSession, root, name, counts, ["event_date"])
+    rows = counts
+    if stored is not None:
+        done = stored.where(F.col("batch_id") >= batch_id).select("event_date").distinct()
+        rows = stored.unionByName(counts.join(done, "event_date", "left_anti"))
+    hour = ["window_start", "event_date", "event_hour", *keys]
+    summed = store.materialize(
+        rows.groupBy(*hour).agg(F.sum("views").alias("views")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    )
+    store.replace_partitions(summed, root, name, ["event_date"], cluster=True)
+    daily = summed.groupBy("event_date", *keys).agg(F.sum("views").alias("views"))
+    store.replace_partitions(daily, root, f"{name}_daily", ["event_date"], cluster=True)
 
 
 def materialized_batch(batch: DataFrame) -> DataFrame:
@@ -194,29 +212,25 @@ def start_live_counts(
     utc_offset: str = DEFAULT_UTC_OFFSET,
     key_filter: F.Column | None = None,
     partitions: int | None = None,
+    report_on: str | None = None,
 ) -> StreamingQuery:
-    """Start keeping live hourly counts per keys in table `name` under `root`.
+    """Start keeping live hourly counts per keys in table `name` under `root`, and daily ones in '<name>_daily'.
 
-    With `report`, the report is recomputed from the whole counts table after
-    every micro-batch and stored as '<name>_report'. `partitions` fixes the
-    number of state partitions on the first start of a checkpoint.
+    With `report`, the report is computed from the table `report_on` (`name` by
+    default) after every micro-batch and stored as '<name>_report'. `partitions`
+    fixes the number of state partitions on the first start of a checkpoint.
     """
     events = live_events(records, countries, lateness, utc_offset)
     if key_filter is not None:
         events = events.where(key_filter)
-    counts = hourly_counts(events, *keys, utc_offset=utc_offset)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = materialized_batch(batch)
-        if not batch.isEmpty():
-            upsert_counts(batch, batch_id, root, name, keys)
-        current = store.read_stored(batch.sparkSession, root, name)
+        unseen = store_unseen(batch, batch_id, root, f"{name}_events")
+        add_counts(hourly_counts(unseen, *keys, utc_offset=utc_offset), batch_id, root, name, keys)
+        current = store.read_stored(batch.sparkSession, root, report_on or name)
         if report is not None and current is not None:
             store.overwrite(report(current), root, f"{name}_report")
 
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-    )
+    needed = events.select("id", "event_ts", *keys)
+    writer = needed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return start(writer, records.sparkSession, partitions)
