@@ -66,6 +66,5 @@ def unstored_rows(rows: DataFrame, root: str, name: str, load: str) -> DataFrame
     possible = possible_loads(rows.select("id"), root, name, load)
     if possible is None:
         return rows
-    possible = store.materialize(possible)
     seen = stored_candidates(possible, root, name).select("id", "load").join(possible, ["id", "load"], "left_semi")
     return rows.join(seen.select("id").distinct(), "id", "left_anti")

@@ -66,9 +66,19 @@ def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[No
 
 
 def start(writer: DataStreamWriter, spark: SparkSession, partitions: int | None = None) -> StreamingQuery:
-    """Start a query, pinning its state partitions when a count is given."""
-    with state_partitions(spark, partitions):
-        return writer.start()
+    """Start a query, pinning its state partitions when a count is given.
+
+    Its outdated state is cleared with the next events instead of by a
+    micro-batch of its own, which would double their number.
+    """
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        with state_partitions(spark, partitions):
+            return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def watermark_delay(lateness: str = LATENESS) -> str:
@@ -148,23 +158,29 @@ def active_visitors(
     )
 
 
-def store_unseen(batch: DataFrame, batch_id: int, root: str, name: str, *columns: str) -> DataFrame:
-    """Store `id` and `columns` of the events whose id no other micro-batch has stored, and return these events."""
+def store_unseen(batch: DataFrame, batch_id: int, root: str, name: str) -> DataFrame | None:
+    """Store the events whose id no other micro-batch has stored, and return them as stored.
+
+    A micro-batch without any event gives None.
+    """
+    batch = materialized_batch(batch)
+    if batch.isEmpty():
+        return None
     load = f"batch-{batch_id}"
-    unseen = store.materialize(unstored_rows(materialized_batch(batch), root, name, load))
-    remember_ids(unseen.select("id"), root, name, load)
-    store.replace_partitions(unseen.select("id", *columns).withColumn("load", F.lit(load)), root, name, ["load"], cluster=True)
-    return unseen
+    unseen = unstored_rows(batch, root, name, load).select(batch.columns)
+    remember_ids(batch.select("id"), root, name, load)
+    stored = unseen.withColumn("load", F.lit(load))
+    store.replace_partitions(stored, root, name, ["load"])
+    return batch.sparkSession.read.schema(stored.schema).parquet(store.table_path(root, name)).where(F.col("load") == load)
 
 
 def start_unseen_events(
     events: DataFrame, root: str, name: str, checkpoint: str, partitions: int | None = None
 ) -> StreamingQuery:
     """Start storing the events whose id no earlier micro-batch has stored."""
-    columns = [column for column in events.columns if column != "id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store_unseen(batch, batch_id, root, name, *columns)
+        store_unseen(batch, batch_id, root, name)
 
     writer = events.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return start(writer, events.sparkSession, partitions)
@@ -176,7 +192,7 @@ def add_counts(counts: DataFrame, batch_id: int, root: str, name: str, keys: Seq
     Only the dates it touches are read and written. A date that already holds
     this micro-batch, because it is replayed, keeps its counts.
     """
-    counts = store.materialize(counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    counts = counts.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     stored = store.stored_partitions(counts.sparkSession, root, name, counts, ["event_date"])
     rows = counts
     if stored is not None:
@@ -226,6 +242,8 @@ def start_live_counts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         unseen = store_unseen(batch, batch_id, root, f"{name}_events")
+        if unseen is None:
+            return
         add_counts(hourly_counts(unseen, *keys, utc_offset=utc_offset), batch_id, root, name, keys)
         current = store.read_stored(batch.sparkSession, root, report_on or name)
         if report is not None and current is not None:
