@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.timefns import DEFAULT_UTC_OFFSET
-from vitrine.operators import audits, reports, visitors
+from vitrine.operators import alarms, audits, reports, visitors
 from vitrine.operators.decode import (
     decode_events,
     distinct_positions,
@@ -294,6 +294,11 @@ def unlabelled_agent_patterns_job(spark: SparkSession, tables_dir: str) -> DataF
     return audits.unlabelled_agent_patterns(_kept(spark, tables_dir, "user_agent"))
 
 
+def traffic_alarms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a country's views were far from those of the week before."""
+    return alarms.traffic_alarms(_placed(spark, tables_dir))
+
+
 # --- visitors --------------------------------------------------------------------
 
 

@@ -422,3 +422,23 @@ OFFSET_GAPS_SQL = EVENT_PIPELINE_SQL + """
   SELECT *, count(*) FILTER (WHERE loaded) OVER (PARTITION BY "partition" ORDER BY "offset") AS gap FROM positions)
 SELECT "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS records
 FROM placed WHERE NOT loaded GROUP BY "partition", gap"""
+
+TRAFFIC_ALARMS_SQL = EVENT_PIPELINE_SQL + """
+, counted AS (SELECT * FROM enriched WHERE to_timestamp(time_stamp) <= "timestamp" + INTERVAL 5 MINUTE)
+, days AS (SELECT CAST(unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY)) AS DATE) AS event_date FROM counted)
+, every_hour AS (
+  SELECT country, event_date, CAST(h AS INTEGER) AS event_hour, count(id) AS views
+  FROM (SELECT DISTINCT country FROM counted) CROSS JOIN days CROSS JOIN range(24) AS hours(h)
+  LEFT JOIN (SELECT country, event_date, event_hour AS h, id FROM counted) USING (country, event_date, h)
+  GROUP BY ALL)
+, compared AS (
+  SELECT a.country, a.event_date, a.event_hour, a.views, quantile_disc(b.views, 0.5) AS expected, list(b.views) AS earlier
+  FROM every_hour a JOIN every_hour b ON a.country = b.country AND a.event_hour = b.event_hour
+   AND b.event_date BETWEEN a.event_date - 7 AND a.event_date - 1 AND b.event_date IN (SELECT event_date FROM counted)
+  GROUP BY ALL HAVING count(*) = 7)
+, measured AS (
+  SELECT * EXCLUDE (earlier), greatest(1.0, sqrt(expected), CAST(
+    list_sort(list_transform(earlier, lambda one: abs(one - expected)))[4] AS DOUBLE)) AS spread
+  FROM compared
+  WHERE epoch(event_date) + 3600 * (event_hour + 1) - 25200 <= (SELECT max(time_stamp) FROM counted))
+SELECT country, event_date, event_hour, views, expected, spread FROM measured WHERE abs(views - expected) > 3 * spread"""
