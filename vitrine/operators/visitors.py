@@ -29,21 +29,32 @@ CHOICE_COLLECTIONS = ("select_product_option", "select_product_option_quality")
 def visitor_sessions(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
     """One row per visit: its first and last event, its extent and where it began.
 
-    Events exactly one gap apart belong to the same visit. Events carry whole
-    seconds, so half a second is added to the gap to include them.
+    Events exactly one gap apart belong to the same visit. Events are first
+    summed up in blocks of time as long as the gap, inside which a visit never
+    ends. Only these few blocks of a device are put in order, so a device with
+    very many events, such as a crawler, is combined in every task.
     """
-    visit = F.session_window("event_ts", f"{gap_seconds * 1000 + 500} milliseconds")
-    entry = F.struct("current_url", "referrer_url", "country")
+    block = F.floor(F.unix_seconds("event_ts") / gap_seconds).alias("block")
+    product = F.when(present("product_id"), F.col("product_id")).alias("product")
+    moment = F.struct("event_ts", "id")
+    entry = F.struct(moment.alias("at"), "current_url", "referrer_url", "country")
+    first = F.min_by("entry", "entry.at").alias("entry")
+    extent = F.min("start").alias("start"), F.max("end").alias("end"), F.sum("events").alias("events")
+    single = events.where(present("device_id")).select(
+        "device_id", block, product, F.col("event_ts").alias("start"), F.col("event_ts").alias("end"), F.lit(1).alias("events"), entry.alias("entry")
+    )
+    seen = materialize(single.groupBy("device_id", "block", "product").agg(*extent, first))
+    blocks = seen.groupBy("device_id", "block").agg(*extent)
+    in_order = Window.partitionBy("device_id").orderBy("block")
+    silence = F.unix_seconds("start") - F.unix_seconds(F.lag("end").over(in_order))
+    opens = F.when(F.coalesce(silence > gap_seconds, F.lit(True)), F.col("start"))
+    visits = blocks.withColumn("opens", opens).select(
+        "device_id", "block", F.last("opens", ignorenulls=True).over(in_order).alias("session_start")
+    )
     return (
-        events.where(present("device_id"))
-        .groupBy("device_id", visit)
-        .agg(
-            F.min("event_ts").alias("session_start"),
-            F.max("event_ts").alias("session_end"),
-            F.count(F.lit(1)).alias("events"),
-            F.count_distinct(F.when(present("product_id"), F.col("product_id"))).alias("products"),
-            F.min_by(entry, F.struct("event_ts", "id")).alias("entry"),
-        )
+        seen.join(visits, ["device_id", "block"])
+        .groupBy("device_id", "session_start")
+        .agg(F.max("end").alias("session_end"), F.sum("events").alias("events"), F.count_distinct("product").alias("products"), first)
         .select(
             "device_id",
             "session_start",
