@@ -187,6 +187,13 @@ def test_short_identifiers_are_searched(spark):
     assert [made_up[i] for i in got if made_up[i][0] not in got[i]] == []
 
 
+def test_common_words_are_no_licence(spark):
+    # Made-up texts: the German word "mit" beside a copyright line, and true notices.
+    made_up = ["Wir gehen mit dir. Copyright 2020 Verlag", "Copyright 2020. The MIT License", "Copyright 2020. Released under MIT", "SPDX-License-Identifier: MIT"]
+    got = licences.licence_notices(spark.createDataFrame(list(enumerate(made_up)), "doc_id int, text string")).collect()
+    assert [row.labels for row in sorted(got)] == ["copyright", "copyright,mit", "copyright,mit", "mit"]
+
+
 def test_shards_match_the_mixture(spark, empty):
     rows = spark.range(1000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, F.lit("hot")).alias("source"))
     dealt = mixture.assign_shards(rows.union(rows.limit(5)), 8).collect()

@@ -112,7 +112,9 @@ def rules() -> list[dict]:
         named = sorted({short.split()[0], name.split()[0]})
         found.append({"starts": ["spdx"], "pattern": f"spdx licen[sc]e identifier {short}", "priority": 1, "label": label})
         found.append({"starts": GRANTED, "pattern": GRANT + either, "priority": 2, "label": label})
-        found.append({"starts": named, "pattern": either, "priority": 3, "label": label})
+        # A common word names a licence only with the word "licence" behind it.
+        alone = name if short in COMMON_WORDS else either
+        found.append({"starts": named, "pattern": alone, "priority": 3, "label": label})
     phrases = PHRASES | {"public domain": "public-domain", "copyright (?:c )?(?:19|20)[0-9]{2}": "copyright"}
     found += [{"starts": [p.split()[0]], "pattern": p, "priority": 4, "label": label} for p, label in phrases.items()]
     return [rule | {"pattern": f"^{rule['pattern']}(?= )"} for rule in found]
