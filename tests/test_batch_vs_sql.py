@@ -53,6 +53,7 @@ CASES = [
     (batch.product_option_choices_job, ref.PRODUCT_OPTION_CHOICES_SQL),
     (batch.unlabelled_agent_patterns_job, ref.UNLABELLED_AGENT_PATTERNS_SQL),
     (batch.traffic_alarms_job, ref.TRAFFIC_ALARMS_SQL),
+    (batch.recommendation_results_job, ref.RECOMMENDATION_RESULTS_SQL),
     (batch.related_products_job, ref.RELATED_PRODUCTS_SQL),
     (repair.repair_offset_gaps_job, ref.OFFSET_GAPS_SQL),
     (batch.new_dimension_members_job, ref.NEW_DIMENSION_MEMBERS_SQL),

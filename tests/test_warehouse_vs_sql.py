@@ -20,6 +20,7 @@ CASES = [
     (wj.warehouse_top_products_job, ref.WAREHOUSE_TOP_PRODUCTS_SQL),
     (wj.topic_backfill_job, ref.TOPIC_BACKFILL_SQL),
     (wj.merge_landed_events_job, ref.MERGE_LANDED_EVENTS_SQL),
+    (wj.visitor_retention_job, ref.VISITOR_RETENTION_SQL),
     (wj.sync_browser_dimension_job, ref.SYNC_BROWSER_DIMENSION_SQL),
     (wj.sync_os_dimension_job, ref.SYNC_OS_DIMENSION_SQL),
 ]

@@ -6,6 +6,7 @@ A visitor is a device id; events without one belong to nobody.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.timefns import DEFAULT_UTC_OFFSET, believable, report_date
 from vitrine.functions.url import url_host
 from vitrine.operators.filters import present, views
 from vitrine.operators.options import event_options
@@ -22,10 +23,27 @@ PAIRED_PRODUCTS = 500
 # Event types of the way to a sale, in order.
 VIEWED, CARTED, CHECKED_OUT = "view_product_detail", "add_to_cart_action", "checkout"
 
+# Part of a page address that a click on a recommendation leaves.
+RECOMMENDED = "itm_source=recommendation"
+
 # Event types in which a visitor picks a value of a product option.
 CHOICE_COLLECTIONS = ("select_product_option", "select_product_option_quality")
 
 
+def visit_starts(blocks: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """The `session_start` of the visit that each `block` of a device belongs to.
+
+    A block is as long as the gap, so a visit never ends inside one. `start` and
+    `end` are its first and last event.
+    """
+    in_order = Window.partitionBy("device_id").orderBy("block")
+    silence = F.unix_seconds("start") - F.unix_seconds(F.lag("end").over(in_order))
+    opens = F.when(F.coalesce(silence > gap_seconds, F.lit(True)), F.col("start"))
+    return blocks.withColumn("opens", opens).select(
+        "device_id", "block", F.last("opens", ignorenulls=True).over(in_order).alias("session_start")
+    )
+
+
 def visitor_sessions(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
     """One row per visit: its first and last event, its extent and where it began.
 
@@ -45,14 +63,8 @@ def visitor_sessions(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) ->
     )
     seen = materialize(single.groupBy("device_id", "block", "product").agg(*extent, first))
     blocks = seen.groupBy("device_id", "block").agg(*extent)
-    in_order = Window.partitionBy("device_id").orderBy("block")
-    silence = F.unix_seconds("start") - F.unix_seconds(F.lag("end").over(in_order))
-    opens = F.when(F.coalesce(silence > gap_seconds, F.lit(True)), F.col("start"))
-    visits = blocks.withColumn("opens", opens).select(
-        "device_id", "block", F.last("opens", ignorenulls=True).over(in_order).alias("session_start")
-    )
     return (
-        seen.join(visits, ["device_id", "block"])
+        seen.join(visit_starts(blocks, gap_seconds), ["device_id", "block"])
         .groupBy("device_id", "session_start")
         .agg(F.max("end").alias("session_end"), F.sum("events").alias("events"), F.count_distinct("product").alias("products"), first)
         .select(
@@ -170,6 +182,62 @@ def checkout_sources(events: DataFrame) -> DataFrame:
     )
 
 
+def recommendation_results(events: DataFrame) -> DataFrame:
+    """Per product: views, those reached through a recommendation, carts, and carts that followed such a view.
+
+    A cart event is credited to its visitor's latest view of the product before
+    it. Events of one visitor and product are put in order hour by hour; only
+    the last view of each hour is carried on, so a busy device is spread over
+    many tasks.
+    """
+    query = F.regexp_extract("current_url", r"^[^?]*\?([^#]*)", 1)
+    marked = F.concat(F.lit("&"), query, F.lit("&")).contains(f"&{RECOMMENDED}&")
+    is_view = F.col("collection") == VIEWED
+    steps = materialize(
+        events.where(F.col("collection").isin(VIEWED, CARTED) & present("product_id")).select(
+            "product_id", "device_id", "event_ts", "id", is_view.alias("is_view"), F.expr("unix_seconds(event_ts) div 3600").alias("hour"),
+            F.when(is_view, F.coalesce(marked, F.lit(False))).alias("recommended"),
+        )
+    )
+    pair = ["device_id", "product_id"]
+    known = steps.where(present("device_id"))
+    last_view = F.max(F.when(F.col("is_view"), F.struct("event_ts", "id", "recommended")))["recommended"]
+    earlier = Window.partitionBy(*pair).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = known.groupBy(*pair, "hour").agg(last_view.alias("last")).select(
+        *pair, "hour", F.last("last", ignorenulls=True).over(earlier).alias("carried")
+    )
+    so_far = Window.partitionBy(*pair, "hour").orderBy("event_ts", "id").rowsBetween(Window.unboundedPreceding, 0)
+    credited = (
+        known.withColumn("latest", F.last("recommended", ignorenulls=True).over(so_far))
+        .where(~F.col("is_view"))
+        .join(carried, [*pair, "hour"])
+        .where(F.coalesce("latest", "carried"))
+        .groupBy("product_id")
+        .agg(F.count("*").alias("recommended_carts"))
+    )
+    totals = steps.groupBy("product_id").agg(
+        F.count_if("is_view").alias("views"), F.count_if("recommended").alias("recommended_views"), F.count_if(~F.col("is_view")).alias("carts")
+    )
+    return totals.join(credited, "product_id", "left").select(
+        "product_id", "views", "recommended_views", "carts", F.coalesce("recommended_carts", F.lit(0)).cast("bigint").alias("recommended_carts")
+    )
+
+
+def visitor_retention(events: DataFrame, utc_offset: str = DEFAULT_UTC_OFFSET) -> DataFrame:
+    """For the visitors of each first day, how many came back so many days later.
+
+    Events are reduced to the days of each visitor before anything is put in
+    order, so a busy device weighs no more than the days it was seen on.
+    """
+    date = report_date(F.col("time_stamp"), utc_offset)
+    days = events.where(present("device_id") & believable(F.col("time_stamp"))).select("device_id", date.alias("event_date")).distinct()
+    since = days.withColumn("first_date", F.min("event_date").over(Window.partitionBy("device_id")))
+    counts = since.groupBy("first_date", F.date_diff("event_date", "first_date").alias("days_after")).agg(F.count("*").alias("visitors"))
+    # All visitors of a first day are there on day 0, which has the most.
+    everyone = F.max("visitors").over(Window.partitionBy("first_date"))
+    return counts.withColumn("share", F.col("visitors") / everyone)
+
+
 def product_option_choices(events: DataFrame) -> DataFrame:
     """How often each value of a product's option was chosen, and its share of that option's choices."""
     named = ("product_id", "option_label", "value_label")

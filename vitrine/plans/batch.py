@@ -33,6 +33,7 @@ from vitrine.operators.enrich import (
 )
 from vitrine.operators.filters import for_product, in_country, on_day, views
 from vitrine.operators.options import event_options
+from vitrine.operators.visit_patterns import visit_patterns
 from vitrine.plans.events import (
     domain_countries,
     enriched_columns,
@@ -330,6 +331,16 @@ def related_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visitors.related_products(_timed(spark, tables_dir, "device_id", "product_id", "user_agent"))
 
 
+def recommendation_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, the views and cart events that a recommendation led to."""
+    return visitors.recommendation_results(_timed(spark, tables_dir, "device_id", "collection", "product_id", "current_url"))
+
+
+def visit_patterns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sequences of actions that many visits share."""
+    return visit_patterns(_timed(spark, tables_dir, "device_id", "collection"))
+
+
 # --- dimensions ------------------------------------------------------------------
 
 

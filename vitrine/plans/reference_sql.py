@@ -442,3 +442,64 @@ TRAFFIC_ALARMS_SQL = EVENT_PIPELINE_SQL + """
   FROM compared
   WHERE epoch(event_date) + 3600 * (event_hour + 1) - 25200 <= (SELECT max(time_stamp) FROM counted))
 SELECT country, event_date, event_hour, views, expected, spread FROM measured WHERE abs(views - expected) > 3 * spread"""
+
+RECOMMENDATION_RESULTS_SQL = EVENT_PIPELINE_SQL + r"""
+, steps AS (
+  SELECT id, device_id, product_id, time_stamp, collection = 'view_product_detail' AS is_view,
+         coalesce(list_contains(string_split(regexp_extract(current_url, '^[^?]*\?([^#]*)', 1), '&'),
+                                'itm_source=recommendation'), false) AS recommended
+  FROM enriched WHERE product_id <> '' AND collection IN ('view_product_detail', 'add_to_cart_action'))
+, credited AS (
+  SELECT c.id, arg_max(v.recommended, (v.time_stamp, v.id)) AS credit
+  FROM steps c JOIN steps v
+    ON v.device_id = c.device_id AND v.device_id <> '' AND v.product_id = c.product_id AND v.is_view
+   AND (v.time_stamp, v.id) < (c.time_stamp, c.id)
+  WHERE NOT c.is_view GROUP BY c.id)
+SELECT product_id, count(*) FILTER (WHERE is_view) AS views,
+       count(*) FILTER (WHERE is_view AND recommended) AS recommended_views,
+       count(*) FILTER (WHERE NOT is_view) AS carts, count(*) FILTER (WHERE credit) AS recommended_carts
+FROM steps LEFT JOIN credited USING (id) GROUP BY product_id"""
+
+VISITOR_RETENTION_SQL = f"""
+WITH days AS (
+  SELECT DISTINCT device_id, CAST(make_timestamp((time_stamp + 25200) * 1000000) AS DATE) AS event_date
+  FROM ({MERGE_LANDED_EVENTS_SQL})
+  WHERE device_id <> '' AND time_stamp >= 0 AND time_stamp < 4102444800)
+, firsts AS (SELECT device_id, min(event_date) AS first_date FROM days GROUP BY device_id)
+, sizes AS (SELECT first_date, count(*) AS everyone FROM firsts GROUP BY first_date)
+SELECT first_date, CAST(event_date - first_date AS INTEGER) AS days_after, count(*) AS visitors,
+       count(*) / any_value(everyone) AS share
+FROM days JOIN firsts USING (device_id) JOIN sizes USING (first_date) GROUP BY first_date, days_after"""
+
+# All but the visitor, which depends on a secret key.
+PUBLISHED_EVENTS_SQL = f"""
+WITH pages AS (
+  SELECT *, regexp_extract(current_url, '^[^?#]*') AS page, regexp_extract(referrer_url, '^[^?#]*') AS referrer
+  FROM ({MERGE_LANDED_EVENTS_SQL}))
+SELECT id, time_stamp, device_id <> '' IS TRUE AS has_visitor, store_id, collection, product_id,
+       CASE WHEN contains(page, '://') THEN page[:strpos(page, '://') + 2]
+         || regexp_replace(page[strpos(page, '://') + 3:], '^[^/]*@', '') ELSE page END AS page,
+       CASE WHEN contains(referrer, '://') THEN referrer[:strpos(referrer, '://') + 2]
+         || regexp_replace(referrer[strpos(referrer, '://') + 3:], '^[^/]*@', '') ELSE referrer END AS referrer
+FROM pages"""
+
+# Exact numbers; the summaries estimate them.
+UNIQUE_VISITORS_SQL = EVENT_PIPELINE_SQL + """
+, days AS (
+  SELECT DISTINCT event_date, unnest([country, 'All']) AS country, device_id FROM enriched WHERE device_id <> '')
+SELECT a.event_date, a.country, count(DISTINCT b.device_id) FILTER (WHERE b.event_date = a.event_date) AS day_visitors,
+       count(DISTINCT b.device_id) AS week_visitors
+FROM (SELECT DISTINCT event_date, country FROM days) a
+JOIN days b ON a.country = b.country AND b.event_date BETWEEN a.event_date - 6 AND a.event_date
+GROUP BY a.event_date, a.country"""
+
+# The ordered event types of every visit; the patterns are searched in these.
+VISIT_STEPS_SQL = EVENT_PIPELINE_SQL + """
+, marked AS (
+  SELECT *, CASE WHEN time_stamp - lag(time_stamp) OVER (PARTITION BY device_id ORDER BY time_stamp, id) <= 1800
+                 THEN 0 ELSE 1 END AS starts
+  FROM enriched WHERE device_id <> '')
+, numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY device_id ORDER BY time_stamp, id) AS visit FROM marked)
+SELECT list(collection ORDER BY time_stamp, id) AS steps
+FROM numbered WHERE collection <> '' GROUP BY device_id, visit"""

@@ -5,16 +5,19 @@ checkpoint folder and returns a DataFrame over what was stored.
 """
 
 import datetime as dt
+import secrets
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators import reports
+from vitrine.operators import reports, visitors
 from vitrine.operators.decode import valid_records
 from vitrine.operators.dedupe import kept_events
 from vitrine.operators.enrich import with_browser, with_os
 from vitrine.operators.filters import on_day
+from vitrine.operators.pseudonyms import pseudonymised_events
+from vitrine.operators.unique_visitors import SUMMARIES, daily_unique_visitors, store_visitor_summaries
 from vitrine.plans import warehouse
 from vitrine.plans.batch import REPORT_COUNTRY, REPORT_DAY, REPORT_PRODUCT
 from vitrine.plans.events import (
@@ -126,21 +129,59 @@ def fact_by_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.groupBy("event_date").agg(F.count(F.lit(1)).alias("facts"))
 
 
-def merge_events(topic_events: DataFrame, root: str, name: str = "landed_events") -> None:
-    """Upsert the topic's events into the stored event table by id.
+def merged_events(topic_events: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """One row per id of the topic's and the stored events.
 
     The topic's row wins over stored rows, and among stored rows sharing an
-    id the latest load wins. The whole table is merged, so an id is never
-    stored twice whatever its date.
+    id the latest load wins.
     """
     ranked = topic_events.withColumn("_source", F.lit(0))
-    stored = store.read_stored(topic_events.sparkSession, root, name)
     rows = ranked if stored is None else stored.withColumn("_source", F.lit(1)).unionByName(ranked)
     columns = [c for c in rows.columns if c != "_source"]
     best = rows.groupBy("id").agg(
         F.min_by(F.struct(*columns), F.struct("_source", -F.unix_micros("loaded_at"))).alias("_row")
     )
-    store.overwrite(store.materialize(best.select("_row.*")), root, name)
+    return best.select("_row.*")
+
+
+def merge_events(topic_events: DataFrame, root: str, name: str = "landed_events") -> None:
+    """Upsert the topic's events into the stored event table by id.
+
+    The whole table is merged, so an id is never stored twice whatever its date.
+    """
+    stored = store.read_stored(topic_events.sparkSession, root, name)
+    store.overwrite(store.materialize(merged_events(topic_events, stored)), root, name)
+
+
+def _all_events(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    """Some fields of every event that is stored or in the topic, one row per id."""
+    wanted = ("id", *fields)
+    kept = kept_events(valid_records(topic_records(spark, tables_dir), wanted), wanted)
+    topic = kept.select(*wanted, F.col("arrival").alias("loaded_at"))
+    return merged_events(topic, read_table(spark, tables_dir, "landed_events").select(*wanted, "loaded_at"))
+
+
+def visitor_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many visitors of each first day came back on every later day, over all stored and new events."""
+    return visitors.visitor_retention(_all_events(spark, tables_dir, "time_stamp", "device_id"))
+
+
+def pseudonymised_events_job(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """All stored and new events without personal data.
+
+    Runs with the same secret `key` name visitors alike. Without one, a random
+    key is used that is forgotten afterwards.
+    """
+    fields = ("time_stamp", "device_id", "store_id", "collection", "product_id", "current_url", "referrer_url")
+    return pseudonymised_events(_all_events(spark, tables_dir, *fields), key or secrets.token_bytes(32))
+
+
+def unique_visitors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different visitors per country on each day and in the week up to it, from stored hourly summaries."""
+    root = work_dir(spark, "visitor-summaries")
+    events = enriched_events(spark, tables_dir, fields=("id", "time_stamp", "current_url", "user_agent", "device_id"))
+    store_visitor_summaries(events, root)
+    return daily_unique_visitors(spark.read.parquet(store.table_path(root, SUMMARIES)))
 
 
 def merge_landed_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
