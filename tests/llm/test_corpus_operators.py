@@ -298,3 +298,11 @@ def test_token_ids(docs, empty, tmp_path):
         assert np.frombuffer(encoder.encode(value), encoder.type).tolist() == tokenizer.encode(value, add_special_tokens=False).ids
     token_files.write_token_files(empty, str(tmp_path / "none"), model, 2)
     assert token_files.read_token_files(docs.sparkSession, str(tmp_path / "none")).count() == 0
+
+
+def test_copies_are_found_though_earlier_documents_quote_every_piece(spark):
+    passage = text(80).split()
+    quotes = [f"{text(20)} {' '.join(passage[i : i + 25])} {text(20)}" for i in range(56)]
+    rows = list(enumerate([*quotes, f"{text(30)} {' '.join(passage)} {text(10)}", f"{text(7)} {' '.join(passage)} {text(50)}"]))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert (57, 7, 80, 56) in {(r.doc_id, r.first_word, r.n_words, r.first_doc_id) for r in found}

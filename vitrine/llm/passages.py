@@ -8,9 +8,9 @@ A passage can also repeat in the middle of other text or be wrapped into other
 lines. Texts are therefore also searched for shared seeds: runs of words whose
 hash is the smallest around, which are the same wherever they stand. From a
 seed both texts are followed in both directions, across words that differ, and
-the longest stretches that are similar enough are the repeated passages. Two
-stretches with that similarity have 24 equal words in a row somewhere, and so
-many words always hold a seed.
+the longest stretches that are similar enough are the repeated passages. Where
+words were replaced, two stretches with that similarity have 24 equal words in a
+row somewhere, and so many words always hold a seed.
 """
 
 from collections import defaultdict
@@ -37,6 +37,9 @@ PASSAGE_WORDS = 26
 SEED_WORDS = 14
 REACH = 11
 
+# Similar stretches have so many equal words in a row somewhere, also where a word was added.
+LEAST_RUN = 22
+
 # Most words that are skipped where two copies differ.
 SKIPPED_WORDS = 32
 
@@ -197,7 +200,10 @@ def _similar_paragraphs(texts: DataFrame, paragraphs: DataFrame, staging: Stagin
         .agg(F.collect_list(F.struct("piece", "shingles")).alias("members"))
         .where(F.size("members") > 1)
     )
-    return buckets.select("members").mapInArrow(_verify, "a bigint, b bigint")
+    links = staging.save(buckets.select("members").mapInArrow(_verify, "a bigint, b bigint"))
+    for stored in (distinct, sizes, shared, by_text, contents):
+        staging.drop(stored)
+    return links
 
 
 def _equal_words(one: np.ndarray, other: np.ndarray) -> int:
@@ -225,11 +231,15 @@ def _follow(one: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int]]:
         if min(equal.shape) < SHINGLE_WORDS:
             return runs
         rows, columns = equal.shape[0] - SHINGLE_WORDS + 1, equal.shape[1] - SHINGLE_WORDS + 1
-        again = np.logical_and.reduce([equal[k : k + rows, k : k + columns] for k in range(SHINGLE_WORDS)])
-        places = np.argwhere(again)
+        again = equal[:rows, :columns]
+        for k in range(1, SHINGLE_WORDS):
+            again = again & equal[k : k + rows, k : k + columns]
+        places = np.flatnonzero(again)
         if not len(places):
             return runs
-        di, dj = places[places.sum(axis=1).argmin()].tolist()
+        down, right = np.divmod(places, columns)
+        nearest = int((down + right).argmin())
+        di, dj = int(down[nearest]), int(right[nearest])
         i, j = i + di, j + dj
 
 
@@ -240,6 +250,11 @@ def similar_stretches(runs: list[tuple[int, int, int]]) -> Iterator[tuple[int, i
     four more in each text. The Jaccard similarity reaches its limit where the
     shared shingles outweigh the others by limit / (1 - limit).
     """
+    if len(runs) == 1:
+        i, j, size = runs[0]
+        if size >= PASSAGE_WORDS:
+            yield i, i + size, j, j + size
+        return
     waiting = [np.array(runs, np.int64)]
     while waiting:
         part = waiting.pop()
@@ -265,9 +280,15 @@ def shared_stretches(one: np.ndarray, other: np.ndarray, seeds: list[tuple[int,
     """The similar stretches of two texts around their shared seeds, given by their places in both."""
     reached = {}
     for i, j in sorted(seeds):
-        if reached.get(j - i, 0) >= i + SEED_WORDS or _equal_words(one[i:], other[j:]) < SEED_WORDS:
+        if reached.get(j - i, 0) >= i + SEED_WORDS:
+            continue
+        size = _equal_words(one[i:], other[j:])
+        if size < SEED_WORDS:
             continue
         back = _equal_words(one[:i][::-1], other[:j][::-1])
+        if back + size < LEAST_RUN:
+            reached[j - i] = i + size
+            continue
         i, j = i - back, j - back
         earlier = [(i - a - n, j - b - n, n) for a, b, n in _follow(one[:i][::-1], other[:j][::-1])]
         runs = earlier[::-1] + [(i + a, j + b, n) for a, b, n in _follow(one[i:], other[j:])]
@@ -327,16 +348,32 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared_passages(texts: DataFrame, seeds: DataFrame, staging: Staging) -> DataFrame:
-    """Passages around shared seeds, each compared with the first document that holds the seed."""
-    holders = seeds.groupBy("piece").agg(F.min(F.struct("doc_id", "first_word")).alias("kept"), F.max("doc_id").alias("last"))
-    shared = staging.save(
-        holders.where(F.col("kept.doc_id") < F.col("last")).select(
-            "piece", F.col("kept.doc_id").alias("keeper"), F.col("kept.first_word").alias("kept_word")
-        )
+    """Passages around shared seeds, each compared with the first document that holds the seed.
+
+    That document may hold no more than a short quote. Two seeds that together
+    span a whole passage are therefore a seed as well: its first holder always
+    shares enough words to be reported.
+    """
+    common = seeds.groupBy("piece").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    common = common.where(F.col("first") < F.col("last")).select("piece")
+    held = staging.save(seeds.select("doc_id", "first_word", "piece").join(common, "piece").select("doc_id", "first_word", "piece"))
+    apart = PASSAGE_WORDS - SEED_WORDS
+    ahead = Window.partitionBy("doc_id").orderBy("first_word").rangeBetween(apart, apart + REACH)
+    pairs = held.withColumn("next", F.first(F.struct("piece", "first_word")).over(ahead)).where(F.col("next").isNotNull())
+    spans = F.xxhash64("piece", "next.piece", F.col("next.first_word") - F.col("first_word"))
+    keys = staging.save(held.unionByName(pairs.select("doc_id", "first_word", spans.alias("piece"))))
+    holders = keys.groupBy("piece").agg(F.min(F.struct("doc_id", "first_word")).alias("kept"), F.max("doc_id").alias("last"))
+    shared = holders.where(F.col("kept.doc_id") < F.col("last")).select(
+        "piece", F.col("kept.doc_id").alias("keeper"), F.col("kept.first_word").alias("kept_word")
     )
     matches = staging.save(
-        seeds.join(shared, "piece").where(F.col("doc_id") > F.col("keeper")).select("doc_id", "first_word", "keeper", "kept_word")
+        keys.join(shared, "piece")
+        .where(F.col("doc_id") > F.col("keeper"))
+        .select("doc_id", "first_word", "keeper", "kept_word")
+        .distinct()
     )
+    staging.drop(held)
+    staging.drop(keys)
 
     def around(source: str, word: str) -> DataFrame:
         first = F.greatest(F.col(word) - MARGIN_WORDS, F.lit(0)) / BLOCK_WORDS
@@ -362,7 +399,7 @@ def _shared_passages(texts: DataFrame, seeds: DataFrame, staging: Staging) -> Da
         .select("doc_id", "seeds", "blocks")
         .mapInArrow(_align, "doc_id bigint, first_word bigint, end bigint, keeper bigint, kept_word bigint, kept_end bigint")
     )
-    for stored in (shared, matches, wanted, by_text, blocks):
+    for stored in (matches, wanted, by_text, blocks):
         staging.drop(stored)
     # Stretches of a keeper that overlap are one passage.
     kept = ["keeper", "kept_word", "kept_end"]
@@ -412,7 +449,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         texts.mapInArrow(_cut, "doc_id bigint, first_word int, n_words int, piece bigint, bands array<bigint>")
     )
     paragraphs, seeds = pieces.where(F.col("bands").isNotNull()), pieces.where(F.col("bands").isNull())
-    links = staging.save(_similar_paragraphs(texts, paragraphs, staging))
+    links = _similar_paragraphs(texts, paragraphs, staging)
     classes = connected_components(links, staging).withColumnRenamed("node", "piece")
     columns = ["doc_id", "first_word", "n_words"]
     placed = paragraphs.join(classes, "piece", "left").select(*columns, F.coalesce("component", "piece").alias("passage_id"))
