@@ -38,6 +38,13 @@ def test_only_loads_that_may_hold_an_id_are_read(spark, tmp_path):
     assert id_index.unstored_rows(batch, root, "t", "load-3").count() == 2000 + 15
 
 
+def test_ids_are_not_broadcast_to_find_their_loads(spark, tmp_path):
+    _store(_ids(spark, 0, 1000), str(tmp_path), "first")
+    possible = id_index.possible_loads(store.materialize(_ids(spark, 900, 2000)), str(tmp_path), "t", "second")
+    assert possible.count() == 100
+    assert "Broadcast" not in possible._jdf.queryExecution().executedPlan().toString()
+
+
 def _records(spark, deliveries, first_offset):
     rows = []
     for offset, (event_id, stamp, arrival, product) in enumerate(deliveries, first_offset):
