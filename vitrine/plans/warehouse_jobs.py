@@ -149,8 +149,10 @@ def merge_events(topic_events: DataFrame, root: str, name: str = "landed_events"
 
     The whole table is merged, so an id is never stored twice whatever its date.
     """
-    stored = store.read_stored(topic_events.sparkSession, root, name)
-    store.overwrite(store.materialize(merged_events(topic_events, stored)), root, name)
+    spark = topic_events.sparkSession
+    with store.temporary_tables(spark):
+        stored = store.read_stored(spark, root, name)
+        store.overwrite(store.materialize(merged_events(topic_events, stored)), root, name)
 
 
 def _all_events(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:

@@ -52,6 +52,10 @@ def start_valid_landing(records: DataFrame, folder: str, checkpoint: str) -> Str
     """Start appending valid records, one row per topic position, to `folder`."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        with store.temporary_tables(batch.sparkSession):
+            land(batch, batch_id)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
         rows = flatten_event(valid_records(batch, ("id", "time_stamp")), "topic", "partition", "offset")
         rows = rows.select(*LANDED_COLUMNS).dropDuplicates(["topic", "partition", "offset"])
         rows = store.materialize(rows)
