@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from vitrine.functions.payload import parse_event
 from vitrine.operators.decode import decode_events, rejected_records
 from vitrine.operators.filters import as_date
@@ -53,3 +55,10 @@ def test_today_is_the_report_day():
 
 def test_lateness_allows_the_full_delay():
     assert watermark_delay("2 hours") == "2 hours 1 millisecond"
+
+
+def test_a_payload_is_parsed_once_for_each_reading(spark):
+    texts = spark.createDataFrame([('{"id": 1.50, "time_stamp": 5, "store_id": "7"}',)], "payload string")
+    parsed = texts.select(parse_event(F.col("payload")).alias("event"))
+    assert parsed.select("event.id", "event.time_stamp", "event.store_id").first() == ("1.50", 5, "7")
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json") <= 3

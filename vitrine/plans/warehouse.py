@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import reports
-from vitrine.operators.decode import rejected_positions, valid_records
+from vitrine.operators.decode import judged_records, rejected_among, valid_among
 from vitrine.operators.dedupe import kept_events
 from vitrine.operators.dimensions import new_members
 from vitrine.operators.enrich import ENRICHED_COLUMNS, enrich
@@ -251,11 +251,13 @@ def load_records(
 
     A micro-batch gives the name of its `load`, appends the events that are not
     stored yet and changes nothing when it is replayed. A backfill gives none
-    and merges the whole fact table.
+    and merges the whole fact table. Payloads are parsed once for all tables.
     """
-    load_rejects(rejected_positions(records), root)
-    kept = kept_events(valid_records(records, LOAD_FIELDS), LOAD_FIELDS)
-    load_events(enrich(kept, countries), root, hourly, load)
+    with store.temporary_tables(records.sparkSession):
+        judged = store.materialize(judged_records(records, LOAD_FIELDS))
+        load_rejects(rejected_among(judged), root)
+        kept = kept_events(valid_among(judged), LOAD_FIELDS)
+        load_events(enrich(kept, countries), root, hourly, load)
 
 
 def fact_rows(spark: SparkSession, root: str) -> DataFrame:
