@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from vitrine.functions.payload import parse_event
+from vitrine.functions.payload import has_rewritten_number, parse_event
 from vitrine.operators.decode import decode_events, rejected_records
 from vitrine.operators.filters import as_date
 from vitrine.schema import EVENT_FIELDS
@@ -62,3 +62,12 @@ def test_a_payload_is_parsed_once_for_each_reading(spark):
     parsed = texts.select(parse_event(F.col("payload")).alias("event"))
     assert parsed.select("event.id", "event.time_stamp", "event.store_id").first() == ("1.50", 5, "7")
     assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json") <= 3
+
+
+def test_only_real_numbers_ask_for_a_second_reading(spark):
+    # Made-up payloads: an address, a time and a link are no numbers.
+    plain = ['{"ip":"2001:db8:3e12::1","id":"a"}', '{"local_time":"2024-07-01 08:3e1"}', '{"current_url":"http://a.example:8.0/"}', '{"id": 17}']
+    numbers = ['{"id":1.50}', '{"id" :\n -0}', '{"ip":"::3e1","option":[ 1e3]}', '{"id":123456789012345678}', '{"option":[{"x":1},2.5]}']
+    texts = spark.createDataFrame([(t,) for t in plain + numbers], "text string")
+    found = {r.text for r in texts.where(has_rewritten_number(texts["text"])).collect()}
+    assert found == set(numbers)
