@@ -148,11 +148,22 @@ def merge_events(topic_events: DataFrame, root: str, name: str = "landed_events"
     """Upsert the topic's events into the stored event table by id.
 
     The whole table is merged, so an id is never stored twice whatever its date.
+    `topic_events` should be a stored table, and not this one. Where its ids differ,
+    only their ids are compared with the table's rows, and only the rows that stay
+    are set aside while the table is written.
     """
     spark = topic_events.sparkSession
     with store.temporary_tables(spark):
         stored = store.read_stored(spark, root, name)
-        store.overwrite(store.materialize(merged_events(topic_events, stored)), root, name)
+        named = topic_events.where(F.col("id").isNull()).isEmpty()
+        if stored is None or not named or not store.has_unique_keys(topic_events, ["id"]):
+            merged = store.materialize(merged_events(topic_events, stored))
+        else:
+            # The ids grow with the topic, so they are not broadcast.
+            others = stored.join(topic_events.select("id").hint("merge"), "id", "left_anti").select(*stored.columns)
+            staying = store.first_rows(others, ["id"], [-F.unix_micros("loaded_at")])
+            merged = store.materialize(staying).unionByName(topic_events)
+        store.overwrite(merged, root, name)
 
 
 def _all_events(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
