@@ -306,3 +306,19 @@ def test_copies_are_found_though_earlier_documents_quote_every_piece(spark):
     rows = list(enumerate([*quotes, f"{text(30)} {' '.join(passage)} {text(10)}", f"{text(7)} {' '.join(passage)} {text(50)}"]))
     found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()
     assert (57, 7, 80, 56) in {(r.doc_id, r.first_word, r.n_words, r.first_doc_id) for r in found}
+
+
+def test_seeds_held_once_are_deleted_before_texts_are_compared(spark, monkeypatch):
+    compare, unused = passages._shared_passages, []
+
+    def watched(texts, held, staging):
+        tables = [spark.read.parquet(path) for path in staging._paths.values()]
+        unused.extend(row for table in tables if "bands" in table.columns for row in table.where("bands is null").collect())
+        return compare(texts, held, staging)
+
+    monkeypatch.setattr(passages, "_shared_passages", watched)
+    shared = " ".join(f"word{n}" for n in range(60))
+    docs = spark.createDataFrame([(1, f"{shared} one"), (2, f"start {shared}"), (3, "nothing of it")], "doc_id long, text string")
+    found = passages.repeated_passages(docs)
+    assert {(row.doc_id, row.removed) for row in found.collect()} == {(1, False), (2, True)}
+    assert not unused

@@ -347,16 +347,26 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows], schema)
 
 
-def _shared_passages(texts: DataFrame, seeds: DataFrame, staging: Staging) -> DataFrame:
-    """Passages around shared seeds, each compared with the first document that holds the seed.
+def _repeated_seeds(seeds: DataFrame, staging: Staging) -> DataFrame:
+    """The seeds that several documents hold.
+
+    Their hashes are stored before the seeds are searched for them, so the
+    shuffles of the two steps need not lie on disk together.
+    """
+    common = seeds.groupBy("piece").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    common = staging.save(common.where(F.col("first") < F.col("last")).select("piece"))
+    held = staging.save(seeds.select("doc_id", "first_word", "piece").join(common, "piece").select("doc_id", "first_word", "piece"))
+    staging.drop(common)
+    return held
+
+
+def _shared_passages(texts: DataFrame, held: DataFrame, staging: Staging) -> DataFrame:
+    """Passages around the shared seeds `held`, each compared with the first document that holds the seed.
 
     That document may hold no more than a short quote. Two seeds that together
     span a whole passage are therefore a seed as well: its first holder always
     shares enough words to be reported.
     """
-    common = seeds.groupBy("piece").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    common = common.where(F.col("first") < F.col("last")).select("piece")
-    held = staging.save(seeds.select("doc_id", "first_word", "piece").join(common, "piece").select("doc_id", "first_word", "piece"))
     apart = PASSAGE_WORDS - SEED_WORDS
     ahead = Window.partitionBy("doc_id").orderBy("first_word").rangeBetween(apart, apart + REACH)
     pairs = held.withColumn("next", F.first(F.struct("piece", "first_word")).over(ahead)).where(F.col("next").isNotNull())
@@ -448,7 +458,9 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     pieces = staging.save(
         texts.mapInArrow(_cut, "doc_id bigint, first_word int, n_words int, piece bigint, bands array<bigint>")
     )
-    paragraphs, seeds = pieces.where(F.col("bands").isNotNull()), pieces.where(F.col("bands").isNull())
+    held = _repeated_seeds(pieces.where(F.col("bands").isNull()), staging)
+    paragraphs = staging.save(pieces.where(F.col("bands").isNotNull()))
+    staging.drop(pieces)
     links = _similar_paragraphs(texts, paragraphs, staging)
     classes = connected_components(links, staging).withColumnRenamed("node", "piece")
     columns = ["doc_id", "first_word", "n_words"]
@@ -456,7 +468,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     holders = placed.groupBy("passage_id").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
     repeated = staging.save(holders.where(F.col("first_doc_id") < F.col("last_doc_id")).drop("last_doc_id"))
     found = placed.join(repeated, "passage_id").select(*columns, "passage_id", "first_doc_id")
-    found = found.unionByName(_shared_passages(texts, seeds, staging)).distinct()
+    found = found.unionByName(_shared_passages(texts, held, staging)).distinct()
     return found.withColumn("removed", F.col("doc_id") > F.col("first_doc_id"))
 
 
