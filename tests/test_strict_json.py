@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from vitrine.functions.payload import has_rewritten_number, parse_event
+from vitrine.functions import payload
+from vitrine.functions.payload import END_KEY, has_rewritten_number, is_single_value, parse_event
 from vitrine.operators.decode import decode_events, rejected_records
 from vitrine.operators.filters import as_date
 from vitrine.schema import EVENT_FIELDS
@@ -71,3 +72,20 @@ def test_only_real_numbers_ask_for_a_second_reading(spark):
     texts = spark.createDataFrame([(t,) for t in plain + numbers], "text string")
     found = {r.text for r in texts.where(has_rewritten_number(texts["text"])).collect()}
     assert found == set(numbers)
+
+
+def test_a_text_is_one_value_whatever_keys_follow_it(spark):
+    # Made-up surplus, some of it shaped like the key that marks the end of a text.
+    surplus = ["}", "]", "}]", "]}", ',"b":2', f',"{END_KEY}":0}} x', ',"\\u007eend~":0} x', f'}},"{END_KEY}":0']
+    single = [GOOD, GOOD + " \n", f'{{"id":"{END_KEY}"}}', '{"id":"\\u00e9"}']
+    texts = spark.createDataFrame([(t,) for t in [*single, *(GOOD + s for s in surplus)]], "text string")
+    assert {r.text for r in texts.where(is_single_value(texts["text"])).collect()} == set(single)
+
+
+def test_only_texts_with_an_unusual_number_are_searched_for_it(spark, monkeypatch):
+    searched = F.raise_error(F.lit("searched")).cast("boolean")
+    monkeypatch.setattr(payload, "has_rewritten_number", lambda text: searched)
+    usual = '{"id": "0eafdb9d-cd2f", "time_stamp": 5, "store_id": 7, "option": [{"option_id": "201225"}]}'
+    texts = spark.createDataFrame([(usual,)], "payload string")
+    event = texts.select(parse_event(F.col("payload"), ("store_id", "option")).alias("event")).first().event
+    assert (event.id, event.time_stamp, event.store_id) == ("0eafdb9d-cd2f", 5, "7")
