@@ -50,3 +50,15 @@ def test_console_sink_prints_a_stream(spark, tables_root):
     finally:
         query.stop()
     assert query.exception() is None
+
+
+def test_an_unfinished_slice_never_shows_in_the_landing_folder(spark, tmp_path):
+    # Made-up records, one of which cannot be written.
+    rows = spark.range(0, 8, 1, 4).select(F.timestamp_seconds("id").alias("timestamp"), F.col("id").alias("offset"))
+    broken = rows.withColumn("value", F.when(F.col("offset") == 7, F.raise_error(F.lit("lost"))).otherwise(F.lit("{}")))
+    with pytest.raises(Exception, match="lost"):
+        TopicReplay(broken, f"{tmp_path}/landing", slices=1).land(0)
+    assert not os.path.exists(f"{tmp_path}/landing/slice-00000")
+    TopicReplay(rows, f"{tmp_path}/landing", slices=1).land(0)
+    TopicReplay(rows, f"{tmp_path}/landing", slices=1).land(0)
+    assert spark.read.parquet(f"{tmp_path}/landing/*").count() == 8
