@@ -62,3 +62,30 @@ def test_an_unfinished_slice_never_shows_in_the_landing_folder(spark, tmp_path):
     TopicReplay(rows, f"{tmp_path}/landing", slices=1).land(0)
     TopicReplay(rows, f"{tmp_path}/landing", slices=1).land(0)
     assert spark.read.parquet(f"{tmp_path}/landing/*").count() == 8
+
+
+def test_the_dump_is_read_once_for_all_slices(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(0, 60, 1, 3).select(F.timestamp_seconds("id").alias("timestamp"), F.col("id").alias("offset"))
+    replay = TopicReplay(rows, f"{tmp_path}/landing", slices=6)
+    replay.records = rows.mapInArrow(counted, rows.schema)
+    for index in range(replay.count):
+        replay.land(index)
+        landed = spark.read.parquet(f"{tmp_path}/landing/*")
+        assert landed.columns == rows.columns
+        assert landed.where(~replay.slice_condition(index)).count() < landed.count() <= 60
+    assert landed.count() == 60 and read.value == 60
+
+
+def test_a_slice_without_records_lands_too(spark, tmp_path):
+    rows = spark.range(5).select(F.timestamp_seconds(F.lit(7)).alias("timestamp"), F.col("id").alias("offset"))
+    replay = TopicReplay(rows, f"{tmp_path}/landing", slices=3)
+    for index in range(replay.count):
+        replay.land(index)
+    assert replay.count == 2 and spark.read.parquet(f"{tmp_path}/landing/*").count() == 5
